@@ -31,7 +31,8 @@ def voted_reviews(reviews: DataFrame, vote: str = "funny", skip_null_votes: bool
 
 def first_reviews(voted: DataFrame, n: int | None = TRAINING_CAP) -> DataFrame:
     """The first ``n`` voted rows by date, review_id, text, score (the training cap)."""
-    return first_rows(voted.select(*CAP_ORDER), n, CAP_ORDER)
+    capped = first_rows(voted.select(*CAP_ORDER), n, CAP_ORDER)
+    return capped.select("review_id", "date", "text", "score")
 
 
 def vote_threshold(voted: DataFrame, fraction: float = THRESHOLD_FRACTION) -> DataFrame:

@@ -176,10 +176,15 @@ def pair_correlations(ngrams: DataFrame, terms: DataFrame, after_year: int = AFT
 
 def both_directions(correlations: DataFrame) -> DataFrame:
     """Each unordered pair twice, once per order, sharing pair_key, r and n_overlap."""
-    mirrored = correlations.select(
-        F.col("term_b").alias("term_a"), F.col("term_a").alias("term_b"), "pair_key", "r", "n_overlap"
+    # One pass that emits both orders, rather than a union of the table with
+    # its own mirror (which would evaluate the correlations twice).
+    orders = F.array(
+        F.struct(F.col("term_a").alias("a"), F.col("term_b").alias("b")),
+        F.struct(F.col("term_b").alias("a"), F.col("term_a").alias("b")),
+    )
+    return correlations.select(F.explode(orders).alias("o"), "pair_key", "r", "n_overlap").select(
+        F.col("o.a").alias("term_a"), F.col("o.b").alias("term_b"), "pair_key", "r", "n_overlap"
     )
-    return correlations.select("term_a", "term_b", "pair_key", "r", "n_overlap").unionByName(mirrored)
 
 
 def distinct_pairs(correlations: DataFrame) -> DataFrame:
@@ -216,7 +221,7 @@ def preview_correlations(ngrams: DataFrame, terms: DataFrame, n: int = PREVIEW_P
                          after_year: int = AFTER_YEAR) -> DataFrame:
     """Correlate only the first ``n`` pairs of ``terms``; only their terms' rows are read."""
     chosen = first_pairs(term_pairs(terms), n)
-    involved = chosen.select(F.col("term_a").alias("term")).union(chosen.select(F.col("term_b").alias("term")))
+    involved = chosen.select(F.explode(F.array("term_a", "term_b")).alias("term"))
     rows = restrict_to_terms(recent_ngrams(ngrams, after_year), involved).select("term", "year", "match_count")
     return correlate_pairs(rows, chosen)
 
