@@ -35,9 +35,20 @@ def without_words(token_array: Column | str, words: Sequence[str]) -> Column:
     return F.filter(arr, lambda t: ~t.isin(list(words)))
 
 
+def vocabulary_hits(token_array: Column | str, vocabulary: Sequence[str]) -> Column:
+    """The distinct tokens that are vocabulary words (a hash-based intersection, O(tokens)).
+
+    Presence tests then scan this short array instead of the whole review;
+    it is built outside any lambda so Spark computes it once per row.
+    """
+    arr = F.col(token_array) if isinstance(token_array, str) else token_array
+    return F.array_intersect(arr, F.array(*[F.lit(w) for w in vocabulary]))
+
+
 def presence(token_array: Column | str, vocabulary: Sequence[str]) -> Column:
     """0/1 array, one entry per vocabulary word in order: 1 when it is among the tokens."""
     arr = F.col(token_array) if isinstance(token_array, str) else token_array
-    vocab = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    present = F.array_intersect(arr, vocab)
-    return F.transform(vocab, lambda w: F.array_contains(present, w).cast("int"))
+    if not vocabulary:
+        return F.array().cast("array<int>")
+    hits = vocabulary_hits(arr, vocabulary)
+    return F.array(*[F.array_contains(hits, F.lit(w)).cast("int") for w in vocabulary])

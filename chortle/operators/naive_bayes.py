@@ -114,16 +114,14 @@ def predict(texts: DataFrame, weights: ScoringWeights, keep: tuple[str, ...] = (
     if weights.only_class is not None:
         return texts.select(*cols, F.lit(None).cast("double").alias("margin"),
                             F.lit(weights.only_class).cast("int").alias("prediction"))
-    vocab = F.array(*[F.lit(w) for w in weights.words])
-    hit_weights = F.array(*[F.lit(float(x)) for x in weights.present])
-    miss_weights = F.array(*[F.lit(float(x)) for x in weights.absent])
-    hits = F.array_intersect(T.tokens("text"), vocab)
-    terms = F.transform(
-        vocab, lambda w, i: F.when(F.array_contains(hits, w), hit_weights[i]).otherwise(miss_weights[i])
-    )
-    raw = F.aggregate(terms, F.lit(float(weights.prior_diff)), lambda acc, x: acc + x)
+    # Hits are projected once; the 50 per-word terms are then added in
+    # vocabulary order as plain arithmetic, which stays in whole-stage codegen.
+    with_hits = texts.select(*cols, T.vocabulary_hits(T.tokens("text"), weights.words).alias("_hits"))
+    raw = F.lit(float(weights.prior_diff))
+    for w, h, m in zip(weights.words, weights.present, weights.absent):
+        raw = raw + F.when(F.array_contains("_hits", F.lit(w)), F.lit(float(h))).otherwise(F.lit(float(m)))
     margin = F.round(raw, 6) + F.lit(0.0)
-    return texts.select(*cols, margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+    return with_hits.select(*keep, margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
 
 
 def verdicts(predictions: DataFrame, names: tuple[str, str] = VERDICTS) -> DataFrame:
