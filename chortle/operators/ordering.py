@@ -23,6 +23,8 @@ def first_rows(df: DataFrame, n: int | None, order_cols: Sequence[str]) -> DataF
     """
     if n is None:
         return df
+    if n <= 0:
+        return df.limit(0)
     parts: list[DataFrame] = []
     rest = df
     remaining = n
