@@ -169,7 +169,13 @@ def correlate_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def pair_correlations(ngrams: DataFrame, terms: DataFrame, after_year: int = AFTER_YEAR) -> DataFrame:
-    """One row per unordered pair of ``terms`` (term_a > term_b) with pair_key, r and n_overlap."""
+    """One row per unordered pair of ``terms`` (term_a > term_b) with pair_key, r and n_overlap.
+
+    The chosen terms (at most K rows) are checkpointed once, so the corpus-wide
+    totals behind a top-K choice are computed once although the term list
+    feeds the restriction and both sides of the pair join.
+    """
+    terms = terms.select("term").checkpoint()
     rows = restrict_to_terms(recent_ngrams(ngrams, after_year), terms).select("term", "year", "match_count")
     return correlate_pairs(rows, term_pairs(terms))
 
@@ -220,7 +226,7 @@ def first_pairs(pairs: DataFrame, n: int = PREVIEW_PAIRS) -> DataFrame:
 def preview_correlations(ngrams: DataFrame, terms: DataFrame, n: int = PREVIEW_PAIRS,
                          after_year: int = AFTER_YEAR) -> DataFrame:
     """Correlate only the first ``n`` pairs of ``terms``; only their terms' rows are read."""
-    chosen = first_pairs(term_pairs(terms), n)
+    chosen = first_pairs(term_pairs(terms.select("term").checkpoint()), n).checkpoint()
     involved = chosen.select(F.explode(F.array("term_a", "term_b")).alias("term"))
     rows = restrict_to_terms(recent_ngrams(ngrams, after_year), involved).select("term", "year", "match_count")
     return correlate_pairs(rows, chosen)

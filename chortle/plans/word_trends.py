@@ -116,7 +116,7 @@ def rare_term_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlated_term_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of top terms linked by r >= 0.9."""
-    top = _top(spark, tables_dir)
+    top = _top(spark, tables_dir).checkpoint()
     corr = ops.pair_correlations(_rows(spark, tables_dir), top)
     links = corr.where(F.col("r") >= GROUP_MIN_R).select(F.col("term_a").alias("src"), F.col("term_b").alias("dst"))
     comps = connected_components(top.select(F.col("term").alias("id")), links)
