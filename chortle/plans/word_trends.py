@@ -173,7 +173,8 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
     )
     classified.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    table = spark.read.parquet(out_dir)
+    # Read back with the written schema: an input without lines leaves no files to infer it from.
+    table = spark.read.schema(classified.schema).parquet(out_dir)
     rows = table.where(F.col("status") == "ok").select("shard", "term", "year", "match_count")
     quarantine = table.where(F.col("status") == "rejected").select("shard", "line", "reason")
     return rows, quarantine
@@ -204,7 +205,7 @@ def word_trend_job(lines: DataFrame, out_dir: str, shards=lines_src.MAIN_SHARDS,
         corr = ops.both_directions(corr)
     spark = lines.sparkSession
     corr.write.mode("overwrite").parquet(f"{out_dir}/correlations")
-    stored = spark.read.parquet(f"{out_dir}/correlations")
+    stored = spark.read.schema(corr.schema).parquet(f"{out_dir}/correlations")
     asc = ops.lowest_correlations(stored, report_rows).select("rank", reports.ranked_line().alias("line"))
     desc = ops.highest_correlations(stored, report_rows).select("rank", reports.ranked_line().alias("line"))
     write_ranked_text(asc, f"{out_dir}/ascending", single_file=True)

@@ -30,7 +30,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 def save_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return a DataFrame reading it back (lineage cut)."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
