@@ -64,7 +64,7 @@ def fit(labelled: DataFrame, vocabulary: DataFrame, alpha: float = ALPHA) -> Dat
             F.coalesce("feature_count", F.lit(0)).cast("bigint").alias("feature_count"),
         )
     )
-    n_total = labelled.select(F.count(F.lit(1))).scalar()
+    n_total = class_counts.select(F.coalesce(F.sum("class_count"), F.lit(0))).scalar()
     guard = F.when(n_total == 0, F.raise_error(F.lit("no training rows")))
     p = (F.col("feature_count") + F.lit(alpha)) / (F.col("class_count") + F.lit(2.0 * alpha))
     prior = F.when(F.col("class_count") > 0, F.log(F.col("class_count") / n_total))
