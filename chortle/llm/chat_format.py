@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chortle.llm.line_rules import bind
+
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 # Openings of control strings, of this template and of common others.
 _CONTROL = r"([<\[])(\\*)(\||/?s>|/?INST\])"
@@ -67,18 +69,20 @@ def format_conversations(messages: DataFrame, learn_from: str = "assistant") ->
         F.array(segment(F.concat(F.lit(TURN), escape(t["role"]), F.lit(SAYS)), F.lit(False), nothing)),
         F.transform(t["parts"], lambda p: visit(p, t["role"])),
         F.array(segment(F.lit(END), F.lit(False), nothing)))))
-    listed = turns.select("conv_id", flat.alias("segments"))
-    attached = F.transform(
-        F.filter(F.transform("segments", lambda s, i: F.struct(i.alias("segment"), s["part"].alias("part"))), lambda s: s["part"].isNotNull()),
+    # Each step is bound once: its lambdas would otherwise compute it anew for every element.
+    attached = lambda segments: F.transform(
+        F.filter(F.transform(segments, lambda s, i: F.struct(i.alias("segment"), s["part"].alias("part"))), lambda s: s["part"].isNotNull()),
         lambda s, i: F.struct((i + 1).alias("number"), s["segment"].alias("segment"), s["part"]["kind"].alias("kind"),
                               s["part"]["uri"].alias("uri"), expanded_tokens(s["part"]).alias("n_tokens")))
-    number = lambda attachments, i: F.array_position(F.transform(attachments, lambda a: a["segment"]), i)
-    named = F.when(F.size("attachments") == 0, F.transform("segments", lambda s: F.struct(s["text"].alias("text"), s["loss"].alias("loss")))).otherwise(
-        F.transform("segments", lambda s, i: F.struct(
-            F.when(s["part"].isNull(), s["text"]).otherwise(
-                F.concat(F.lit("<|"), s["part"]["kind"], F.lit(":"), number(F.col("attachments"), i).cast("string"), F.lit("|>"))).alias("text"),
-            s["loss"].alias("loss"))))
-    return listed.withColumn("attachments", attached).withColumn("segments", named)
+
+    def named(segments: Column, places: Column) -> Column:
+        placeholder = lambda s, i: F.concat(F.lit("<|"), s["part"]["kind"], F.lit(":"), F.array_position(places, i).cast("string"), F.lit("|>"))
+        return F.transform(segments, lambda s, i: F.struct(
+            F.when(s["part"].isNull(), s["text"]).otherwise(placeholder(s, i)).alias("text"), s["loss"].alias("loss")))
+
+    both = bind(flat, lambda segments: bind(attached(segments), lambda attachments: F.struct(
+        named(segments, attachments["segment"]).alias("segments"), attachments.alias("attachments"))))
+    return turns.select("conv_id", both.alias("both")).select("conv_id", "both.segments", "both.attachments")
 
 
 def formatted_text(segments: Column) -> Column:
