@@ -17,17 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chortle.functions import text as T
-from chortle.session import collect_bounded
 
 ALPHA = 1.0
-MAX_FEATURES = 100_000
 VERDICTS = ("not funny", "funny")
 
 
 def vocabulary_words(vocabulary: DataFrame) -> list[str]:
     """Vocabulary tokens in idx order; the table is bounded by its size parameter."""
-    rows = collect_bounded(vocabulary.where(F.col("token").isNotNull()).select("idx", "token"),
-                           MAX_FEATURES, "vocabulary")
+    rows = vocabulary.where(F.col("token").isNotNull()).select("idx", "token").collect()
     return [r["token"] for r in sorted(rows, key=lambda r: r["idx"])]
 
 
@@ -81,7 +78,7 @@ class ScoringWeights:
     """The per-word terms of the margin, read once from a stored model table."""
 
     def __init__(self, model: DataFrame):
-        rows = collect_bounded(model, 2 * MAX_FEATURES, "model")
+        rows = model.collect()
         by_label = {0: {}, 1: {}}
         counts = {0: 0, 1: 0}
         priors = {0: None, 1: None}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chortle.session import shared_dir
+
 # A key is hot when it holds at least this share of the large side's rows, so
 # there are never more than 1 / HOT_SHARE hot keys and their list can be
 # broadcast safely.
@@ -23,6 +25,8 @@ def hot_key_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     rows take an ordinary shuffled join.  ``how`` is inner, left, left_semi or
     left_anti; every row of ``big`` goes down exactly one of the two paths.
     """
+    shared_dir(big.sparkSession)
+    big = big.checkpoint()  # read several times below, computed once
     total = big.select(F.count(F.lit(1))).scalar()
     hot = big.groupBy(key).count().where(F.col("count") >= F.lit(hot_share) * total).select(key)
     hot_keys = F.broadcast(hot)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chortle.functions import text as T
-from chortle.session import collect_bounded
 
 VOCABULARY_SIZE = 50
-MAX_STOP_WORDS = 10_000
 
 
 def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop list as Python strings; it is a small reference table, checked to stay small."""
-    rows = collect_bounded(stop_words.select(column).distinct(), MAX_STOP_WORDS, "stop word table")
+    """The stop list as Python strings; it is a reference table of a language, not a table of data."""
+    rows = stop_words.select(column).distinct().collect()
     return sorted(r[0] for r in rows if r[0] is not None)
 
 
@@ -48,16 +46,10 @@ def token_frequencies(texts: DataFrame, stop_words: list[str]) -> DataFrame:
 def build_vocabulary(frequencies: DataFrame, k: int = VOCABULARY_SIZE) -> DataFrame:
     """(idx, token, freq): the ``k`` most frequent tokens, ties by token, idx from 0.
 
-    Reading the result fails when there is no token at all.
+    Without any token it is empty; ``save_vocabulary`` refuses to store that.
     """
     order = [F.col("freq").desc(), F.col("token").asc()]
     top = frequencies.orderBy(*order).limit(k)
-    vocab = top.select(
+    return top.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("idx"), "token", "freq"
     )
-    empty_guard = (
-        frequencies.agg(F.count(F.lit(1)).alias("n"))
-        .where(F.when(F.col("n") == 0, F.raise_error(F.lit("empty vocabulary"))).otherwise(F.lit(False)))
-        .select(F.lit(0).alias("idx"), F.lit(None).cast("string").alias("token"), F.lit(0).cast("bigint").alias("freq"))
-    )
-    return vocab.unionByName(empty_guard)

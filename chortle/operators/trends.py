@@ -13,16 +13,12 @@ from pyspark.sql import functions as F
 
 from chortle.functions.keys import pair_key
 from chortle.functions.stats import guarded_pearson
-from chortle.session import broadcast_if_small
 
 AFTER_YEAR = 1980
 TOP_K = 500
 RARE_K = 100
 REPORT_ROWS = 1000
 PREVIEW_PAIRS = 3
-# Largest per-(term, year) summary broadcast to the pair stage; beyond it the
-# summary is shuffled instead.
-MAX_BROADCAST_TERM_YEARS = 2_000_000
 
 
 def recent_ngrams(ngrams: DataFrame, after_year: int = AFTER_YEAR) -> DataFrame:
@@ -89,8 +85,6 @@ def align_series(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     side = rows.select("term", "year", "match_count")
     a = side.select(F.col("term").alias("term_a"), "year", F.col("match_count").alias("x"))
     b = side.select(F.col("term").alias("term_b"), "year", F.col("match_count").alias("y"))
-    a = broadcast_if_small(a, MAX_BROADCAST_TERM_YEARS)
-    b = broadcast_if_small(b, MAX_BROADCAST_TERM_YEARS)
     return pairs.select("term_a", "term_b").join(a, "term_a").join(b, ["term_b", "year"]).select(
         "term_a", "term_b", "year", "x", "y"
     )
@@ -124,7 +118,6 @@ def correlate_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     no shared year, or a constant side; every input pair gets a row.
     """
     moments = term_year_moments(rows).checkpoint()
-    moments = broadcast_if_small(moments, MAX_BROADCAST_TERM_YEARS)
     ta = moments.select(
         F.col("term").alias("term_a"), "year",
         F.col("m").alias("m_a"), F.col("mean").alias("mean_a"), F.col("m2").alias("m2_a"),

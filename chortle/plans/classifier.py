@@ -92,8 +92,7 @@ def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50-word vocabulary with its counts as estimates (computed exactly)."""
-    vocab = _vocabulary(label_reviews(spark, tables_dir), _stops(spark, tables_dir))
-    return vocab.where(F.col("token").isNotNull()).select(
+    return build_vocabulary(spark, tables_dir).select(
         "idx", "token", F.col("freq").cast("double").alias("freq_estimate")
     )
 
@@ -163,8 +162,6 @@ def train_classifier(reviews: DataFrame, stop_words: list[str], out_dir: str, vo
         raise ValueError("no training rows")
     labelled = _labelled(training)
     vocab = save_vocabulary(_vocabulary(labelled, stop_words), f"{out_dir}/vocabulary")
-    if vocab.isEmpty():
-        raise ValueError("empty vocabulary")
     return save_model(nb.fit(labelled, vocab), f"{out_dir}/model")
 
 

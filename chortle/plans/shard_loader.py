@@ -1,10 +1,9 @@
-"""Restartable, shard-by-shard load of raw 1-gram lines into the typed table.
+"""Restartable load of raw 1-gram lines, shard by shard, into the typed table.
 
-Each shard's parsed rows and quarantined lines are written to their own
-``shard=<name>`` folders with overwrite, and the shard is then recorded in a
-ledger.  A restart skips recorded shards; a shard offered again after a stop
-between its write and its record is simply overwritten, so no line is ever
-loaded twice.
+All shards not yet loaded are written in one pass, each to its own partition,
+and then recorded in a ledger.  A restart skips recorded shards; shards offered
+again after a stop between write and record replace their own partitions, so no
+line is ever loaded twice.
 """
 
 from __future__ import annotations
@@ -13,58 +12,54 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chortle.session import collect_bounded, work_dir
+from chortle.session import work_dir
 from chortle.sources import ngram_lines as lines_src
+from chortle.sources.sinks import save_table
 from chortle.sources.tables import read_table
 
-# Shard names are a small fixed alphabet (letters and 'other'), checked.
-MAX_SHARDS = 10_000
 _LEDGER = T.StructType([T.StructField("shard", T.StringType())])
+_LINES = "term string, year int, match_count bigint, line string, reason string, parsed string, shard string"
 
 
-def loaded_shards(spark: SparkSession, out_dir: str) -> set[str]:
-    """Shards recorded as loaded in ``out_dir``'s ledger."""
-    try:
-        rows = spark.read.schema(_LEDGER).parquet(f"{out_dir}/ledger").collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return set()
-    return {r["shard"] for r in rows}
+def loaded_shards(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(shard) for every shard recorded as loaded in ``out_dir``'s ledger."""
+    spark.createDataFrame([], _LEDGER).write.mode("append").parquet(f"{out_dir}/ledger")
+    return spark.read.schema(_LEDGER).parquet(f"{out_dir}/ledger").distinct()
 
 
 def load_shards(lines: DataFrame, out_dir: str, max_shards: int | None = None) -> list[str]:
-    """Load every shard of ``lines`` not yet in the ledger, in name order; returns the shards loaded.
+    """Load every shard of ``lines`` not yet in the ledger; returns the names of those loaded, in order.
 
     ``max_shards`` stops after that many shards (a planned stop); running
     again resumes with the rest.
     """
-    spark = lines.sparkSession
-    offered = sorted(r["shard"] for r in collect_bounded(lines.select("shard").distinct(), MAX_SHARDS, "shard list"))
-    done = loaded_shards(spark, out_dir)
-    todo = [s for s in offered if s not in done]
+    todo = lines.select("shard").distinct().join(loaded_shards(lines.sparkSession, out_dir), "shard", "left_anti")
     if max_shards is not None:
-        todo = todo[:max_shards]
-    for shard in todo:
-        part = lines.where(F.col("shard") == shard)
-        classified = lines_src.classify_lines(part)
-        classified.where(F.col("reason").isNull()).select("term", "year", "match_count").write.mode(
-            "overwrite"
-        ).parquet(f"{out_dir}/rows/shard={shard}")
-        classified.where(F.col("reason").isNotNull()).select("line", "reason").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/shard={shard}"
-        )
-        spark.createDataFrame([(shard,)], _LEDGER).write.mode("append").parquet(f"{out_dir}/ledger")
-    return todo
+        todo = todo.orderBy("shard").limit(max_shards)
+    todo = save_table(todo, f"{out_dir}/last-offer")
+    classified = lines_src.classify_lines(lines.join(todo, "shard", "left_semi"))
+    good = F.col("reason").isNull()
+    (
+        classified.select("term", "year", "match_count", F.when(~good, F.col("line")).alias("line"), "reason",
+                          F.when(good, "yes").otherwise("no").alias("parsed"), "shard")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("parsed", "shard").parquet(f"{out_dir}/lines")
+    )
+    todo.write.mode("append").parquet(f"{out_dir}/ledger")
+    return sorted(r["shard"] for r in todo.collect())
+
+
+def _stored(spark: SparkSession, out_dir: str, parsed: str) -> DataFrame:
+    return spark.read.schema(_LINES).parquet(f"{out_dir}/lines").where(F.col("parsed") == parsed)
 
 
 def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """The loaded table: (shard, term, year, match_count)."""
-    schema = T.StructType([
-        T.StructField("term", T.StringType()), T.StructField("year", T.IntegerType()),
-        T.StructField("match_count", T.LongType()), T.StructField("shard", T.StringType()),
-    ])
-    return spark.read.schema(schema).parquet(f"{out_dir}/rows").select("shard", "term", "year", "match_count")
+    return _stored(spark, out_dir, "yes").select("shard", "term", "year", "match_count")
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(shard, line, reason) of the lines that didn't parse."""
+    return _stored(spark, out_dir, "no").select("shard", "line", "reason")
 
 
 def load_ngram_shards_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

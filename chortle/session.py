@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder (HDFS, object
     store); jobs put their checkpoints and intermediate tables below it.  A
-    local-mode session without the setting gets a scratch folder; a cluster
-    session without it is refused.
+    session without the setting uses a folder in its warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,16 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
         if configured:
             sc.setCheckpointDir(configured)
             current = sc.getCheckpointDir()
-    if current is None and sc.master.startswith("local"):
-        # In local mode every executor shares this machine's disk, so a
-        # scratch folder is as shared as it gets.
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="chortle-"))
-        current = sc.getCheckpointDir()
     if current is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach before running chortle jobs"
-        )
+        # The warehouse is shared by definition: managed tables live there.
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/chortle-work")
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 

@@ -34,8 +34,11 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
-    """Store (idx, token, freq); idx carries the feature order."""
-    return save_table(vocabulary.where(F.col("token").isNotNull()).select("idx", "token", "freq"), path)
+    """Store (idx, token, freq); idx carries the feature order.  Fails when there is no token."""
+    stored = save_table(vocabulary.select("idx", "token", "freq"), path)
+    if stored.isEmpty():
+        raise ValueError("empty vocabulary")
+    return stored
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_failures(spark, scratch):
         rv.vote_threshold(voted).collect()
     with pytest.raises(Exception, match="null text"):
         rv.voted_reviews(reviews_df(spark, [("z", 1, None)])).collect()
-    with pytest.raises(Exception):
+    with pytest.raises(ValueError, match="empty vocabulary"):
         train_classifier(reviews_df(spark, [("s", 2, "the a in")]), STOPS, scratch)
 
 
