@@ -7,7 +7,7 @@ starts earlier: in a document with a smaller id, or further left in the same one
 hash among the shorter strings inside it.  Equal windows have equal names, and
 neighbouring windows mostly share one, so a text falls into pieces that carry
 about thirty windows each.  Pieces with one name meet in one bucket; a name that
-occurs once can't hold a repeat.
+occurs once holds a repeat only if its text is periodic.
 
 *How repeats are found.*  Within a bucket the pieces form shards.  Each shard is
 sorted by itself and gives its Burrows-Wheeler transform.  The transforms are
@@ -189,8 +189,15 @@ def _repeats(length: int):
         edges = np.append(np.flatnonzero(np.append(True, name[1:] != name[:-1])), len(name))
         spans: list[tuple[int, int, int]] = []
         rest: list[int] = []
+
+        def recurs(text: bytes, n: int) -> bool:
+            # Periodic text repeats within one piece; then what all its windows share comes again.
+            return n > length - NAME_BYTES + 1 or text.find(text[n - 1: n - 1 + NAME_BYTES], n) >= 0
+
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             if b - a == 1:
+                if texts[a] is not None and recurs(texts[a], int(count[a])):
+                    rest.append(a)
                 continue
             seen: set[bytes] = set()
             own = []
@@ -200,7 +207,7 @@ def _repeats(length: int):
                 else:
                     seen.add(texts[k])
                     own.append(k)
-            if len(own) > 1:
+            if len(own) > 1 or own and recurs(texts[own[0]], int(count[own[0]])):
                 rest += own
         if rest:
             spans += _later_windows(doc[rest], start[rest], [texts[k] for k in rest], length)
