@@ -36,18 +36,15 @@ def split_words(text: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a run of three words that occurs twice or more."""
-    n = F.greatest(F.size(words) - 2, F.lit(0))
-    triples = F.slice(F.arrays_zip(words, F.slice(words, 2, F.size(words) + 1), F.slice(words, 3, F.size(words) + 1)), 1, n)
-    hashes = F.transform(triples, lambda t: F.xxhash64(t))
+    each = F.transform(words, lambda w: F.xxhash64(w))
+    hashes = bind(each, lambda e: F.transform(
+        F.slice(e, F.lit(1), F.greatest(F.size(e) - 2, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(e, i + 1), F.get(e, i + 2))))
 
     def covered(runs: Column) -> Column:
         placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        beside = lambda s: F.arrays_zip(
-            s.alias("own"), F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), s).alias("before"),
-            F.slice(s, 2, F.size(s) + 1).alias("after"))
         twice = bind(placed, lambda s: F.filter(
-            beside(s), lambda x: (x["own"]["h"] == x["before"]["h"]) | (x["own"]["h"] == x["after"]["h"])))
-        starts = F.sort_array(F.transform(twice, lambda x: x["own"]["i"]))
+            s, lambda x, i: (x["h"] == F.get(s, i - 1)["h"]) | (x["h"] == F.get(s, i + 1)["h"])))
+        starts = F.sort_array(F.transform(twice, lambda x: x["i"]))
         zero = F.struct(F.lit(0).alias("stop"), F.lit(0).alias("n"))
         return F.aggregate(starts, zero, lambda a, i: F.struct(
             (i + 3).alias("stop"), (a["n"] + i + 3 - F.greatest(a["stop"], i)).alias("n")), lambda a: a["n"])
