@@ -122,23 +122,29 @@ class Transform:
         self.step = place[before[self.order]]
 
 
-def merge_transforms(shards: list[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge_transforms(shards: list[Transform], depth: int, repeats_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(places, interval): all shards' sorted places interleaved, and which agree in ``depth`` bytes.
 
     Places count through the shards one after the other.  Intervals hold the same
-    number for places whose next ``depth`` bytes are the same.
+    number for places whose next ``depth`` bytes are the same.  With
+    ``repeats_only``, most places that stand alone in their interval are left out:
+    an interval is only ever split, so they never gain company.
     """
     base = np.cumsum([0, *(len(s.order) for s in shards)])
     last = np.concatenate([s.last for s in shards])
     step = np.concatenate([s.step + b for s, b in zip(shards, base)])
     places, interval = np.arange(base[-1]), np.zeros(base[-1], dtype=np.int32)
-    for _ in range(depth):
+    for done in range(depth):
         bytes_ = last[places]
         order = np.argsort(bytes_, kind="stable")
         bytes_, places, interval = bytes_[order], step[places[order]], interval[order]
         edge = np.zeros(len(order), dtype=np.int32)
         edge[1:] = (bytes_[1:] != bytes_[:-1]) | (interval[1:] != interval[:-1])
         interval = np.cumsum(edge, dtype=np.int32)
+        if repeats_only and done % 8 == 7:
+            edge[:1] = 1
+            company = (edge == 0) | (np.append(edge[1:], 1) == 0)
+            places, interval = places[company], interval[company]
     return places, interval
 
 
@@ -160,7 +166,7 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, texts: list[bytes], lengt
         owner.append(which[shard.order])
         offset.append(inner[shard.order])
         shards.append(shard)
-    places, interval = merge_transforms(shards, length)
+    places, interval = merge_transforms(shards, length, repeats_only=True)
     owner, offset = np.concatenate(owner)[places], np.concatenate(offset)[places]
     whole = offset + length <= np.array([len(t) for t in texts])[owner]
     owner, offset, interval = owner[whole], offset[whole], interval[whole]
