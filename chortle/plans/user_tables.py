@@ -10,7 +10,7 @@ from chortle.operators import users as us
 from chortle.plans.review_tables import ingest_dump
 from chortle.session import work_dir
 from chortle.sources import dumps
-from chortle.sources.sinks import write_lines
+from chortle.sources.sinks import replace_table, write_lines
 from chortle.sources.tables import read_table
 
 
@@ -94,16 +94,14 @@ def ingest_user_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_users(users: DataFrame, dump_lines: DataFrame, users_path: str, quarantine_path: str) -> DataFrame:
     """Upsert valid dump records into the user table stored at ``users_path``.
 
-    The merged table is checkpointed into the shared folder first, so it no
-    longer reads ``users_path`` when that path is overwritten; invalid dump
-    lines are written to ``quarantine_path``.
+    ``users`` may read that path: the merged table is written once, beside the
+    old version, which it then replaces.  Invalid dump lines are written to
+    ``quarantine_path``.
     """
     checked = dumps.check_user_lines(dump_lines).checkpoint()
     dumps.rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
     valid = checked.where(F.col("reason").isNull()).select("line", *dumps.USER_COLUMNS)
-    merged = us.merge_users(users, valid, dumps.USER_COLUMNS).checkpoint()
-    merged.write.mode("overwrite").parquet(users_path)
-    return users.sparkSession.read.parquet(users_path)
+    return replace_table(us.merge_users(users, valid, dumps.USER_COLUMNS), users_path)
 
 
 def merge_user_dump(spark: SparkSession, tables_dir: str) -> DataFrame:

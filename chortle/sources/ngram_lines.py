@@ -22,14 +22,15 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def read_shard_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Union (with repeats) of raw text shards, any Hadoop URI, with the shard's file name.
+    """Union (with repeats) of raw text shards, any Hadoop URI, as (shard, line).
 
     Reading a list of paths in one scan equals the union of one scan per path;
-    a path given twice is read twice.
+    a path given twice is read twice.  ``shard`` is the last part of the file
+    name after a dash, without extensions: ``1gram-q.gz`` and ``q.txt`` are ``q``.
     """
     lines = spark.read.text(list(paths)).withColumnRenamed("value", "line")
-    name = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    return lines.select(name.alias("shard"), "line")
+    shard = F.regexp_extract(F.input_file_name(), r"([^-./]+)(\.[^-/]*)?$", 1)
+    return lines.select(F.lower(shard).alias("shard"), "line")
 
 
 def shard_lines(lines: DataFrame, shards: Iterable[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,28 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` as the Parquet table at ``path``, which it may itself read.
+
+    The new version is written whole beside the old one and then takes its
+    place, so a failed write leaves the old table as it was.  The old version
+    stays beside it as ``<path>-before-<mark>`` for its owner to remove.
+    """
+    spark, mark, path = df.sparkSession, uuid.uuid4().hex[:12], path.rstrip("/")
+    df.write.parquet(f"{path}-new-{mark}")
+    place = spark._jvm.org.apache.hadoop.fs.Path
+    target, new, before = place(path), place(f"{path}-new-{mark}"), place(f"{path}-before-{mark}")
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = files.exists(target)
+    if replaced and not files.rename(target, before):
+        raise OSError(f"can't set the old version of {path} aside")
+    if not files.rename(new, target):
+        if replaced:
+            files.rename(before, target)
+        raise OSError(f"can't put the new version in place at {path}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def save_vocabulary(vocabulary: DataFrame, path: str) -> DataFrame:
     """Store (idx, token, freq); idx carries the feature order.  Fails when there is no token."""
     stored = save_table(vocabulary.select("idx", "token", "freq"), path)
