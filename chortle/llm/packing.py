@@ -163,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_rounds: int =
     """
     shared_dir(pieces.sparkSession)
     sequences = F.count_distinct("step", "group", "number")
-    packed = _pack_round(pieces, capacity, 0)
+    packed = _pack_round(pieces.checkpoint(), capacity, 0)
     done = None
     for step in range(1, most_rounds + 1):
         leaving = packed.where("leaves")
