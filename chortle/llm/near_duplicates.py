@@ -175,7 +175,8 @@ def close_gaps(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
 
     Bucket neighbours show nearly all links, but a document at the edge of a
     large group may be similar to a few members only and never stand beside
-    one.  Similar sets share one of their rarest shingles under any fixed order
+    one, and a short page may stand among longer ones that hold its passage.
+    So ``sets`` has every node, whether or not it has a neighbour.  Similar sets share one of their rarest shingles under any fixed order
     of shingles, so nodes of different components that do are paired.  The order
     comes from a table of ``RARITY_SLOTS`` counters over the sets, which bounds
     what the driver holds; its precision affects speed only.
@@ -232,9 +233,8 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .checkpoint()
     )
     pairs = candidate_pairs(nodes, percent).checkpoint()
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = (
-        texts.join(ends, "doc_id", "left_semi").select("doc_id", "text")
+        texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
         .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
     )
     links = similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))

@@ -51,3 +51,12 @@ def test_odd_rows(spark):
     got = near_duplicate_components(docs).collect()
     assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (1, 1, True), (1, 1, True)]
     assert near_duplicate_components(docs.limit(0)).count() == 0
+
+
+def test_short_pages_among_longer_ones_with_their_passage(spark):
+    rng = random.Random(13)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = words(60)
+    rows = [(k, f"{passage} {words(3 if k in (700, 1400) else 25)}") for k in range(3000)]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), width=2).where("NOT kept").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in got] == [(1400, 700)]
