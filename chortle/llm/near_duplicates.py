@@ -53,6 +53,17 @@ def document_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.n
         yield block.first, block.last, hashes[new], np.searchsorted(owner[new], np.arange(len(bounds)))
 
 
+def _contents(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Size of each set and two sums over its hashes, which tell sets apart."""
+    counts = np.diff(bounds)
+    full = np.flatnonzero(counts)
+    sums = np.zeros((2, len(counts)), dtype=np.uint64)
+    if len(full):
+        sums[0, full] = np.add.reduceat(hashes, bounds[:-1][full])
+        sums[1, full] = np.add.reduceat(hashes * (hashes >> np.uint64(32)), bounds[:-1][full])
+    return counts, sums
+
+
 def _signatures(width: int):
     n_values = 2 * SUB_KEYS * VALUES_PER_SUB_KEY
     factors = seeds(n_values, 11) | np.uint64(1)
@@ -62,14 +73,11 @@ def _signatures(width: int):
         for batch in batches:
             ids = batch.column(0)
             for first, last, hashes, bounds in document_sets(batch.column(1), width):
-                counts = np.diff(bounds)
+                counts, sums = _contents(hashes, bounds)
                 full = np.flatnonzero(counts)
                 at = bounds[:-1][full]
-                sums = np.zeros((2, last - first), dtype=np.uint64)
                 keys = np.zeros((last - first, 2 * SUB_KEYS), dtype=np.uint64)
                 if len(full):
-                    sums[0, full] = np.add.reduceat(hashes, at)
-                    sums[1, full] = np.add.reduceat(hashes * (hashes >> np.uint64(32)), at)
                     for k in range(n_values):
                         least = np.minimum.reduceat((hashes ^ shifts[k]) * factors[k], at)
                         keys[full, k // VALUES_PER_SUB_KEY] = keys[full, k // VALUES_PER_SUB_KEY] * factors[0] + least
@@ -88,10 +96,12 @@ def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, hashes, bounds in document_sets(batch.column(1), width):
+                counts, sums = _contents(hashes, bounds)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first),
+                    [batch.column(0).slice(first, last - first), pa.array(counts.astype(np.int64)),
+                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                    names=["node", "shingles"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "shingles"],
                 )
 
     return run
@@ -229,23 +239,28 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     linked = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     nodes = (
         linked.groupBy(*content).agg(F.min(F.struct("doc_id", "sub_keys")).alias("first"))
-        .select("first.doc_id", "first.sub_keys", *content).withColumnRenamed("doc_id", "node")
+        .select("first.doc_id", "first.sub_keys", *content)
+        # Rows with one id may differ in text, so nodes have numbers of their own.
+        .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
     pairs = candidate_pairs(nodes, percent).checkpoint()
     sets = (
-        texts.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "text")
-        .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+        texts.mapInArrow(_sets(width), "doc_id long, n_shingles long, set_a long, set_b long, shingles array<long>")
+        .dropDuplicates(["doc_id", *content]).join(nodes.select("doc_id", "node", *content), ["doc_id", *content])
+        .select("node", "shingles").checkpoint()
     )
     links = similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     roots = component_roots(links)
     late = similar_pairs(close_gaps(sets, roots, percent), sets, percent)
     stars = roots.select(F.col("id").alias("src"), F.col("component").alias("dst"))
     roots = component_roots(stars.union(late))
-    labels = (
+    placed = (
         nodes.join(roots, nodes["node"] == roots["id"], "left")
-        .select(*content, F.coalesce("component", "node").alias("component_id"))
+        .select("doc_id", *content, F.coalesce("component", "node").alias("component"))
     )
+    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = placed.join(least, "component").select(*content, "component_id")
     return (
         signed.select("doc_id", *content).join(labels, content, "left")
         .select("doc_id", "n_shingles",

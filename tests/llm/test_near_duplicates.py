@@ -60,3 +60,10 @@ def test_short_pages_among_longer_ones_with_their_passage(spark):
     rows = [(k, f"{passage} {words(3 if k in (700, 1400) else 25)}") for k in range(3000)]
     got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), width=2).where("NOT kept").collect()
     assert [(r["doc_id"], r["component_id"]) for r in got] == [(1400, 700)]
+
+
+def test_different_texts_with_one_id(spark):
+    one, two = (" ".join(f"{c}{k}" for k in range(60)) for c in "xy")
+    rows = [(1, one), (2, two), (5, one + " end"), (5, two + " end")]
+    got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in got) == [(1, 1, True), (2, 2, True), (5, 1, False), (5, 2, False)]
