@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -142,8 +143,12 @@ def _pack_group(capacity: int):
     return run
 
 
+def _n_groups(pieces: DataFrame) -> int:
+    return max(1, round(pieces.count() / GROUP_PIECES))
+
+
 def _pack_round(pieces: DataFrame, capacity: int, step: int) -> DataFrame:
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    groups = _n_groups(pieces)
     group = F.pmod(F.xxhash64("doc_id", "copy", "piece", F.lit(step)), F.lit(groups))
     columns = [c for c in pieces.columns if c not in ("step", "group", "number", "offset", "leaves")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.select(*columns).schema)
@@ -154,18 +159,19 @@ def _pack_round(pieces: DataFrame, capacity: int, step: int) -> DataFrame:
     )
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with sequence_id and offset: where each lies among the packed sequences.
 
     ``length`` must not exceed ``capacity``.  Repacking ends when a round saves
-    no sequence, which also bounds its number of rounds; every state is a whole
-    packing, so ``most_rounds`` only limits how long the last few are sought.
+    no sequence, which also bounds its number of rounds.
     """
     shared_dir(pieces.sparkSession)
     sequences = F.count_distinct("step", "group", "number")
-    packed = _pack_round(pieces.checkpoint(), capacity, 0)
+    pieces = pieces.checkpoint()
+    groups = _n_groups(pieces)  # later rounds have fewer pieces, so no more groups
+    packed = _pack_round(pieces, capacity, 0)
     done = None
-    for step in range(1, most_rounds + 1):
+    for step in count(1):
         leaving = packed.where("leaves")
         before = leaving.select(sequences).first()[0]
         again = _pack_round(leaving, capacity, step) if before > 1 else None
@@ -175,7 +181,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, most_rounds: int =
         done = stays if done is None else done.unionByName(stays)
         packed = again
     packed = packed if done is None else done.unionByName(packed)
-    number = F.col("step").cast("long") * F.lit(1 << 56) + F.col("group") * F.lit(1 << 24) + F.col("number")
+    number = (F.col("step") * F.lit(groups).cast("long") + F.col("group")) * F.lit(1 << 24) + F.col("number")
     return packed.withColumn("sequence_id", number).drop("step", "group", "number", "leaves")
 
 

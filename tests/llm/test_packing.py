@@ -74,3 +74,23 @@ def test_sequences_hold_the_ids(spark):
     rows = packing.packed_sequences(docs, tokenizer_json("word_bpe_49k.json"), capacity=16).collect()
     assert len(rows) == 1 and rows[0]["ids"].count(1) == 2 and len(rows[0]["ids"]) == 6
     assert packing.pack_documents(docs.limit(0), tokenizer_json("word_bpe_49k.json")).count() == 0
+
+
+def test_repacks_until_nothing_is_saved(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 12)
+    saved, pack_round = [], packing._pack_round
+
+    def watched(pieces, capacity, step):
+        packed = pack_round(pieces, capacity, step)
+        if step:
+            before, after = (x.select("step", "group", "number").distinct().count() for x in (pieces, packed))
+            saved.append(before - after)
+        return packed
+
+    monkeypatch.setattr(packing, "_pack_round", watched)
+    rng = random.Random(3)
+    rows = [(k, 0, 0, rng.randrange(20, 60)) for k in range(9000)]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, copy long, piece int, length long"), 100)
+    assert len(saved) > 4 and min(saved[:-1]) > 0
+    full = got.groupBy("sequence_id").sum("length").collect()
+    assert sum(r[1] for r in full) == sum(r[3] for r in rows) and max(r[1] for r in full) <= 100
