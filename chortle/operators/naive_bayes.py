@@ -13,7 +13,7 @@ through the (1 - x_j) terms.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chortle.functions import text as T
@@ -109,16 +109,35 @@ def predict(texts: DataFrame, weights: ScoringWeights, keep: tuple[str, ...] = (
     """
     cols = [F.col(c) for c in keep]
     if weights.only_class is not None:
-        return texts.select(*cols, F.lit(None).cast("double").alias("margin"),
-                            F.lit(weights.only_class).cast("int").alias("prediction"))
+        return texts.select(*cols, *_scores("_hits", weights))
     # Hits are projected once; the 50 per-word terms are then added in
     # vocabulary order as plain arithmetic, which stays in whole-stage codegen.
     with_hits = texts.select(*cols, T.vocabulary_hits(T.tokens("text"), weights.words).alias("_hits"))
+    return with_hits.select(*keep, *_scores("_hits", weights))
+
+
+def _scores(hits: str, weights: ScoringWeights, prefix: str = "") -> tuple[Column, Column]:
+    """The margin and the prediction as columns, from the vocabulary words found in a text."""
+    if weights.only_class is not None:
+        return (F.lit(None).cast("double").alias(f"{prefix}margin"),
+                F.lit(weights.only_class).cast("int").alias(f"{prefix}prediction"))
     raw = F.lit(float(weights.prior_diff))
     for w, h, m in zip(weights.words, weights.present, weights.absent):
-        raw = raw + F.when(F.array_contains("_hits", F.lit(w)), F.lit(float(h))).otherwise(F.lit(float(m)))
+        raw = raw + F.when(F.array_contains(hits, F.lit(w)), F.lit(float(h))).otherwise(F.lit(float(m)))
     margin = F.round(raw, 6) + F.lit(0.0)
-    return with_hits.select(*keep, margin.alias("margin"), (margin > 0).cast("int").alias("prediction"))
+    return margin.alias(f"{prefix}margin"), (margin > 0).cast("int").alias(f"{prefix}prediction")
+
+
+def compare_models(texts: DataFrame, old: ScoringWeights, new: ScoringWeights, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+    """``keep`` columns, both models' margins and predictions, and ``changed`` where the predictions differ.
+
+    Each text is read and cut into tokens once for both models.
+    """
+    tokens = texts.select(*keep, T.tokens("text").alias("_tokens"))
+    hits = tokens.select(*keep, T.vocabulary_hits("_tokens", old.words).alias("_old"),
+                         T.vocabulary_hits("_tokens", new.words).alias("_new"))
+    scored = hits.select(*keep, *_scores("_old", old, "old_"), *_scores("_new", new, "new_"))
+    return scored.withColumn("changed", F.col("old_prediction") != F.col("new_prediction"))
 
 
 def verdicts(predictions: DataFrame, names: tuple[str, str] = VERDICTS) -> DataFrame:

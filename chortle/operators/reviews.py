@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chortle.operators.merging import upsert
 from chortle.operators.ordering import first_rows
 
 TRAINING_CAP = 100_000
@@ -57,6 +58,17 @@ def label_reviews(voted: DataFrame, threshold: DataFrame) -> DataFrame:
     return voted.withColumn("label", (F.col("score") >= t).cast("int"))
 
 
+def label_by_year(voted: DataFrame, fraction: float = THRESHOLD_FRACTION) -> DataFrame:
+    """(year, text, label): rows labelled by the threshold of their own calendar year; undated rows are dropped.
+
+    The thresholds are one row per year, which bounds the broadcast.
+    """
+    dated = voted.where(F.col("date").isNotNull()).select(F.year("date").alias("year"), "text", "score")
+    low, high = F.min("score"), F.max("score")
+    limits = dated.groupBy("year").agg((low.cast("double") + F.lit(float(fraction)) * (high - low).cast("double")).alias("threshold"))
+    return dated.join(F.broadcast(limits), "year").select("year", "text", (F.col("score") >= F.col("threshold")).cast("int").alias("label"))
+
+
 def positive_reviews(labelled: DataFrame) -> DataFrame:
     """The label-1 rows, unchanged."""
     return labelled.where(F.col("label") == 1)
@@ -87,6 +99,18 @@ def review_id_conflicts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merge_reviews(reviews: DataFrame, dumped: DataFrame, columns: list[str]) -> DataFrame:
+    """Upsert of valid dump records (with their raw ``line``) into ``reviews`` by review_id.
+
+    A dumped id ends up with one row holding the dump's values, nulls included,
+    however many rows it had; among several records of one id the greatest raw
+    line wins.  All rows of other ids stay as they are, repeated ones and rows
+    without an id included.  ``source`` tells 'dump' from 'reviews'.  Merging
+    the same dump again changes nothing.
+    """
+    return upsert(reviews, dumped, "review_id", columns, "reviews")
+
+
 def user_review_summary(reviews: DataFrame, users: DataFrame, kind: str = "funny") -> DataFrame:
     """Per review author: n_reviews, funny_votes, and the profile's fans and funny compliments.
 

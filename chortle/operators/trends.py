@@ -90,6 +90,28 @@ def align_series(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def trend_slopes(rows: DataFrame) -> DataFrame:
+    """(term, n_points, slope, trend_rank): the least-squares change of match_count per year.
+
+    Every row is a point.  The sums are whole numbers, so they are exact and the
+    same however the rows are spread; years count from the cutoff to keep them
+    small.  slope is null when all points lie in one year.  trend_rank goes from
+    the fastest rise to the fastest fall, ties by term, null slopes last; the
+    ranking window sees one row per chosen term.
+    """
+    exact = lambda c: F.sum(c.cast("decimal(20,0)"))
+    x, y = F.col("year").cast("long") - AFTER_YEAR, F.col("match_count")
+    sums = rows.groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_points"), F.sum(x).alias("x"), F.sum(x * x).alias("xx"),
+        exact(y).alias("y"), F.sum(y.cast("decimal(20,0)") * x.cast("decimal(4,0)")).alias("xy"),
+    )
+    rise = F.col("n_points") * F.col("xy") - F.col("x") * F.col("y")
+    run = F.col("n_points") * F.col("xx") - F.col("x") * F.col("x")
+    slope = F.when(run != 0, F.round(rise.cast("double") / run, 6) + F.lit(0.0))
+    order = Window.orderBy(F.col("slope").desc_nulls_last(), "term")
+    return sums.select("term", "n_points", slope.alias("slope")).withColumn("trend_rank", F.row_number().over(order))
+
+
 def term_year_moments(rows: DataFrame) -> DataFrame:
     """Per (term, year): row count, mean, sum of squared deviations, min and max of match_count.
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chortle.functions.keys import csv_quote, quoted_list
 from chortle.functions.stats import guarded_pearson
 from chortle.operators.graph import connected_components
+from chortle.operators.merging import upsert
 from chortle.operators.skew import hot_key_join
+from chortle.session import shared_dir
 
 COMPLIMENT = "funny"
+SUGGESTIONS = 10
+# Listings of one user are dealt into cells of this many, on both sides of the
+# path join, so one task never pairs more than the square of it at a time.
+CELL = 1024
 
 
 def friend_counts(users: DataFrame) -> DataFrame:
@@ -125,6 +131,70 @@ def friend_components(users: DataFrame) -> DataFrame:
     )
 
 
+def numbered_friendships(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(ids, links): users numbered in binary order of their ids, and the known friendships between numbers.
+
+    ``ids`` has n and user_id; ``links`` has u and v for each user u who lists
+    another user v, once however often it is listed.
+    """
+    shared_dir(users.sparkSession)
+    # A sort puts ascending ranges into ascending partitions, so the numbers ascend too.
+    ids = (
+        users.where(F.col("user_id").isNotNull()).select("user_id").distinct().orderBy("user_id")
+        .select(F.monotonically_increasing_id().alias("n"), "user_id").checkpoint()
+    )
+    listed = (
+        users.join(ids, "user_id").select(F.col("n").alias("u"), F.explode("friends").alias("friend_id"))
+        .where(F.col("friend_id").isNotNull())
+    )
+    known = hot_key_join(listed, ids.select(F.col("user_id").alias("friend_id"), F.col("n").alias("v")), "friend_id")
+    return ids, known.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+
+
+def _path_ends(links: DataFrame, cell: int) -> DataFrame:
+    """(u, w): one row per path u -> v -> w.
+
+    The users who list v and the users v lists are each dealt into cells of
+    about ``cell``; every cell of one side meets every cell of the other under
+    a key of its own, so a widely befriended v is spread over many tasks.
+    """
+    n_in = links.groupBy(F.col("v").alias("via")).agg(F.count(F.lit(1)).alias("n_in"))
+    n_out = links.groupBy(F.col("u").alias("via")).agg(F.count(F.lit(1)).alias("n_out"))
+    cells = lambda n: F.ceil(F.col(n) / cell).cast("int")
+    middle = n_in.join(n_out, "via").select("via", cells("n_in").alias("rows"), cells("n_out").alias("columns"))
+    deal = lambda end, n: F.pmod(F.xxhash64(end), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    into = hot_key_join(links.select("u", F.col("v").alias("via")), middle, "via").select(
+        "via", "u", deal("u", "rows").alias("row"), every("columns").alias("column"))
+    out = links.select(F.col("u").alias("via"), F.col("v").alias("w")).join(middle, "via").select(
+        "via", "w", deal("w", "columns").alias("column"), every("rows").alias("row"))
+    return into.join(out, ["via", "row", "column"]).select("u", "w")
+
+
+def friend_suggestions(users: DataFrame, n: int = SUGGESTIONS, cell: int = CELL) -> DataFrame:
+    """(user_id, suggested_id, n_mutual, rank): up to ``n`` users whom most of a user's friends list.
+
+    A suggestion is another user whom the user doesn't list yet.  Ties go to the
+    smaller id in binary order.  Paths are counted on numbers instead of ids and
+    add up before the shuffle; existing friendships take part in the same
+    aggregate as marks, which saves a join.
+    """
+    ids, links = numbered_friendships(users)
+    paths = _path_ends(links, cell).where(F.col("u") != F.col("w")).select("u", "w", F.lit(1).alias("path"))
+    marks = links.select("u", F.col("v").alias("w"), F.lit(None).cast("int").alias("path"))
+    counted = (
+        paths.unionByName(marks).groupBy("u", "w")
+        .agg(F.count("path").alias("n_mutual"), F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_mutual") == F.col("n_rows"))
+    )
+    # The rank filter lets every task drop all but its own first n of a user before the shuffle.
+    order = Window.partitionBy("u").orderBy(F.col("n_mutual").desc(), "w")
+    best = counted.select("u", "w", "n_mutual", F.row_number().over(order).alias("rank")).where(F.col("rank") <= n)
+    name = lambda number, column: ids.select(F.col("n").alias(number), F.col("user_id").alias(column))
+    return best.join(name("u", "user_id"), "u").join(name("w", "suggested_id"), "w").select(
+        "user_id", "suggested_id", "n_mutual", "rank")
+
+
 def merge_users(users: DataFrame, dumped: DataFrame, columns: list[str]) -> DataFrame:
     """Upsert of valid dump records (with their raw ``line``) into ``users`` by user_id.
 
@@ -132,9 +202,4 @@ def merge_users(users: DataFrame, dumped: DataFrame, columns: list[str]) -> Data
     records of one id the greatest raw line wins (a partial ``max_by``
     aggregate).  ``source`` tells 'dump' from 'users'.
     """
-    winners = dumped.groupBy("user_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("line")).alias("rec")
-    ).select("rec.*")
-    from_dump = winners.withColumn("source", F.lit("dump"))
-    kept = users.select(*columns).join(winners.select("user_id"), "user_id", "left_anti")
-    return from_dump.unionByName(kept.withColumn("source", F.lit("users")))
+    return upsert(users, dumped, "user_id", columns, "users")

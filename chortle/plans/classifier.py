@@ -11,7 +11,9 @@ from chortle.operators import approx
 from chortle.operators import naive_bayes as nb
 from chortle.operators import reviews as rv
 from chortle.operators import text as tx
+from chortle.plans.review_tables import refresh_reviews
 from chortle.session import work_dir
+from chortle.sources import dumps
 from chortle.sources.sinks import load_model, load_vocabulary, save_model, save_table, save_vocabulary
 from chortle.sources.tables import read_table
 
@@ -104,12 +106,41 @@ def presence_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nb.presence_vectors(labelled, words)
 
 
+def fit_on_all(reviews: DataFrame, stop_words: list[str], out_dir: str) -> DataFrame:
+    """Fit on all voted reviews (no cap); stores ``vocabulary`` and ``model`` below ``out_dir``."""
+    labelled = _labelled(rv.voted_reviews(reviews))
+    vocab = save_vocabulary(_vocabulary(labelled, stop_words), f"{out_dir}/vocabulary")
+    return save_model(nb.fit(labelled, vocab), f"{out_dir}/model")
+
+
 def fit_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model table fitted on all labelled reviews (no cap), also stored."""
-    labelled = label_reviews(spark, tables_dir)
-    out = work_dir(spark, "naive-bayes")
-    vocab = save_vocabulary(_vocabulary(labelled, _stops(spark, tables_dir)), f"{out}/vocabulary")
-    return save_model(nb.fit(labelled, vocab), f"{out}/model")
+    return fit_on_all(_reviews(spark, tables_dir), _stops(spark, tables_dir), work_dir(spark, "naive-bayes"))
+
+
+def retrain_from_files(reviews: DataFrame, dump_path: str, stop_words: list[str], out_dir: str) -> DataFrame:
+    """Merge newly delivered review files into ``reviews``, retrain, and show which verdicts change.
+
+    Writes the merged ``reviews`` table, the ``quarantine`` of invalid lines, and
+    the vocabulary and model before (``old``) and after (``new``) below
+    ``out_dir``.  Returns one row per merged review: review_id, source, both
+    models' margins and predictions, and whether the predictions differ.
+    """
+    lines = dumps.read_dump_files(reviews.sparkSession, dump_path)
+    merged = refresh_reviews(reviews, lines, f"{out_dir}/reviews", f"{out_dir}/quarantine")
+    old, new = (nb.ScoringWeights(fit_on_all(rows, stop_words, f"{out_dir}/{name}")) for name, rows in (("old", reviews), ("new", merged)))
+    return nb.compare_models(merged, old, new, keep=("review_id", "source"))
+
+
+def funny_word_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review word's correlation with the funny votes."""
+    return tx.word_signals(_reviews(spark, tables_dir), _stops(spark, tables_dir))
+
+
+def classifier_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the funny vocabulary each review year shares with the year before."""
+    labelled = rv.label_by_year(_voted(spark, tables_dir))
+    return tx.vocabulary_drift(tx.yearly_vocabularies(labelled, _stops(spark, tables_dir)))
 
 
 def _all_reviews_scored(spark: SparkSession, tables_dir: str, model: DataFrame) -> DataFrame:

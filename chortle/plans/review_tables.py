@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chortle.operators import reviews as rv
-from chortle.session import work_dir
+from chortle.session import shared_dir, work_dir
 from chortle.sources import dumps
-from chortle.sources.sinks import save_table
+from chortle.sources.sinks import replace_table, save_table
 from chortle.sources.tables import read_table
 
 
@@ -47,3 +48,24 @@ def ingest_review_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid review dump lines as typed review rows; invalid ones quarantined."""
     checked = dumps.check_review_lines(read_table(spark, tables_dir, "review_dump"))
     return ingest_dump(checked, dumps.REVIEW_COLUMNS, work_dir(spark, "review-dump"))
+
+
+def refresh_reviews(reviews: DataFrame, dump_lines: DataFrame, reviews_path: str, quarantine_path: str) -> DataFrame:
+    """Upsert valid dump records into the review table stored at ``reviews_path``.
+
+    ``reviews`` may read that path: the merged table is written whole beside the
+    old version, which it then replaces.  Invalid dump lines are written to
+    ``quarantine_path``.
+    """
+    shared_dir(reviews.sparkSession)
+    checked = dumps.check_review_lines(dump_lines).checkpoint()
+    dumps.rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
+    valid = checked.where(F.col("reason").isNull()).select("line", *dumps.REVIEW_COLUMNS)
+    return replace_table(rv.merge_reviews(reviews, valid, dumps.REVIEW_COLUMNS), reviews_path)
+
+
+def review_dump_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table refreshed with valid dump records (source 'dump' or 'reviews')."""
+    out = work_dir(spark, "reviews-refresh")
+    return refresh_reviews(read_table(spark, tables_dir, "reviews"), read_table(spark, tables_dir, "review_dump"),
+                           f"{out}/reviews", f"{out}/quarantine")

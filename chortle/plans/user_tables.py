@@ -75,6 +75,11 @@ def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return us.friend_components(_users(spark, tables_dir))
 
 
+def friend_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten new friends for each user: those whom most of their friends list."""
+    return us.friend_suggestions(_users(spark, tables_dir))
+
+
 def approx_distinct_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HyperLogLog++ count of distinct friend ids."""
     return approx.approx_distinct_friends(_users(spark, tables_dir))
@@ -118,3 +123,15 @@ def refresh_and_export_friends(spark: SparkSession, tables_dir: str) -> DataFram
                            f"{out}/users", f"{out}/quarantine")
     export_friends(merged, f"{out}/friend-lists")
     return us.export_with_engagement(merged)
+
+
+def export_from_files(spark: SparkSession, dump_path: str, out_dir: str) -> DataFrame:
+    """Friend lists and engagement points of the user profiles in JSON Lines files.
+
+    Writes the typed ``rows``, the ``quarantine`` of invalid lines with a reason
+    and the text folder ``friend-lists`` below ``out_dir``.  Every valid line
+    counts, so a user with several records comes out several times.
+    """
+    users = ingest_dump(dumps.check_user_lines(dumps.read_dump_files(spark, dump_path)), dumps.USER_COLUMNS, out_dir)
+    export_friends(users, f"{out_dir}/friend-lists")
+    return us.export_with_engagement(users)

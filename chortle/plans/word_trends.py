@@ -63,6 +63,11 @@ def restrict_to_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.restrict_to_terms(ops.recent_ngrams(rows), _top(spark, tables_dir))
 
 
+def term_trend_slopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top terms since 1981 from the fastest rising to the fastest falling."""
+    return ops.trend_slopes(restrict_to_top_terms(spark, tables_dir))
+
+
 def term_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unordered pairs of top terms with their key."""
     return ops.term_pairs(_top(spark, tables_dir))
@@ -216,6 +221,18 @@ def word_trend_job(lines: DataFrame, out_dir: str, shards=lines_src.MAIN_SHARDS,
     return stored
 
 
+def trend_reports_from_files(spark: SparkSession, folder: str, out_dir: str, shards=lines_src.MAIN_SHARDS) -> DataFrame:
+    """Main job from files to files: read the shards' text files in ``folder``, write three text reports.
+
+    Only files of the named shards are opened.  Below ``out_dir`` it writes the
+    parsed rows and the quarantine, the correlations, and the reports ``full``,
+    ``ascending`` and ``descending``.  Returns the lines of the reports as
+    (report, rank, line).
+    """
+    stored = word_trend_job(lines_src.read_shard_folder(spark, folder, shards), out_dir, shards)
+    return reports.correlation_report_lines(stored)
+
+
 def word_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main job: shards q-t, top 500 terms, both orders of every pair, three reports."""
     return word_trend_job(_lines(spark, tables_dir), work_dir(spark, "word-trend-report"))

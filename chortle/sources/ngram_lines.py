@@ -21,6 +21,11 @@ _FIELD = r"[^ \t]+"
 _INTEGER = r"\A[+-]?[0-9]+\z"
 
 
+def _with_shard(files: DataFrame) -> DataFrame:
+    shard = F.regexp_extract(F.input_file_name(), r"([^-./]+)(\.[^-/]*)?$", 1)
+    return files.select(F.lower(shard).alias("shard"), F.col("value").alias("line"))
+
+
 def read_shard_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Union (with repeats) of raw text shards, any Hadoop URI, as (shard, line).
 
@@ -28,9 +33,18 @@ def read_shard_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     a path given twice is read twice.  ``shard`` is the last part of the file
     name after a dash, without extensions: ``1gram-q.gz`` and ``q.txt`` are ``q``.
     """
-    lines = spark.read.text(list(paths)).withColumnRenamed("value", "line")
-    shard = F.regexp_extract(F.input_file_name(), r"([^-./]+)(\.[^-/]*)?$", 1)
-    return lines.select(F.lower(shard).alias("shard"), "line")
+    return _with_shard(spark.read.text(list(paths)))
+
+
+def read_shard_folder(spark: SparkSession, folder: str, shards: Iterable[str]) -> DataFrame:
+    """As ``read_shard_files`` for the files of ``folder`` that belong to ``shards``.
+
+    File names are matched before anything is read, so other shards cost nothing.
+    A shard may be split into several files.  Lines end at LF, CR or CR LF.
+    """
+    names = ",".join(sorted({name for s in shards for name in (s, s.upper())}))
+    files = spark.read.option("pathGlobFilter", f"*-{{{names}}}{{,.*}}").text(folder)
+    return shard_lines(_with_shard(files), shards)
 
 
 def shard_lines(lines: DataFrame, shards: Iterable[str]) -> DataFrame:

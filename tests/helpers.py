@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import Row
 
 from tests.conftest import TABLES
 
@@ -26,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6) + 0.0
+    if isinstance(v, Row):  # a struct, which DuckDB returns as a dict
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
