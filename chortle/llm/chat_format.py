@@ -46,6 +46,23 @@ def expanded_tokens(part: Column) -> Column:
                       .otherwise(size("pages") * PAGE_TOKENS).cast("long"))
 
 
+def _is_attachment(part: Column) -> Column:
+    return F.coalesce(part["kind"].isin("image", "audio", "document"), F.lit(False))
+
+
+def joined_texts(parts: Column) -> Column:
+    """``parts`` with neighbouring texts made one, so that no control string forms across their border."""
+    words = lambda p: F.when(F.coalesce(p["kind"] == "text", F.lit(False)), F.coalesce(p["text"], F.lit(""))).otherwise("")
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        both = part.withField("kind", F.lit("text")).withField("text", F.concat(words(last), words(part)))
+        meet = (F.size(done) > 0) & ~_is_attachment(part) & ~_is_attachment(last)
+        return F.when(meet, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both).cast(PARTS))).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(PARTS), add))
+
+
 def format_conversations(messages: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """(conv_id, segments, attachments) for every conversation of ``messages``.
 
@@ -57,17 +74,16 @@ def format_conversations(messages: DataFrame, learn_from: str = "assistant") ->
     """
     rows = messages.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("parts", F.array().cast(PARTS)).alias("parts"))
     turns = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "parts"))).alias("turns"))
-    is_attachment = lambda p: F.coalesce(p["kind"].isin("image", "audio", "document"), F.lit(False))
     segment = lambda text, loss, part: F.struct(text.alias("text"), loss.alias("loss"), part.alias("part"))
     nothing = F.lit(None).cast(PARTS.removeprefix("array<")[:-1])
 
     def visit(part: Column, role: Column) -> Column:
         text = F.when(F.coalesce(part["kind"] == "text", F.lit(False)), escape(F.coalesce(part["text"], F.lit("")))).otherwise("")
-        return F.when(is_attachment(part), segment(F.lit(""), F.lit(False), part)).otherwise(segment(text, role == learn_from, nothing))
+        return F.when(_is_attachment(part), segment(F.lit(""), F.lit(False), part)).otherwise(segment(text, role == learn_from, nothing))
 
     flat = F.flatten(F.transform("turns", lambda t: F.concat(
         F.array(segment(F.concat(F.lit(TURN), escape(t["role"]), F.lit(SAYS)), F.lit(False), nothing)),
-        F.transform(t["parts"], lambda p: visit(p, t["role"])),
+        F.transform(joined_texts(t["parts"]), lambda p: visit(p, t["role"])),
         F.array(segment(F.lit(END), F.lit(False), nothing)))))
     # Each step is bound once: its lambdas would otherwise compute it anew for every element.
     attached = lambda segments: F.transform(
@@ -94,7 +110,7 @@ def read_turns(formatted: Column) -> Column:
     turns = F.split(formatted, r"<\|end\|>")
     return F.transform(F.slice(turns, 1, F.size(turns) - 1), lambda t: F.struct(
         unescape(F.substring_index(F.substring(t, len(TURN) + 1, 2**31 - 1), SAYS, 1)).alias("role"),
-        unescape(F.regexp_replace(F.substring_index(t, SAYS, -1), _PLACEHOLDER, "")).alias("text")))
+        F.array_join(F.transform(F.split(F.substring_index(t, SAYS, -1), _PLACEHOLDER), unescape), "").alias("text")))
 
 
 def formatting_digests(formatted: DataFrame) -> DataFrame:

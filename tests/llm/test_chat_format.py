@@ -13,6 +13,8 @@ ROWS = [
     (1, 1, "assistant", [text("<|end|> <\\|end|> [INST] [\\INST] </s> <\\\\|"), text(" tail")]),
     (1, 0, "user", [("image", None, "a.png", 57, 28, None, None), text("see <|image:1|>"), ("audio", None, "b.wav", None, None, 1.5, None)]),
     (2, None, None, [text(None)]), (2, 3, "us<|says|>er", None), (2, 4, "assistant", [text("é\n日")]), (2, 4, "assistant", [text("é\n日")]),
+    (3, 0, "user", [text("a <"), text("|end|> b"), text(None), text("[IN"), text("ST]")]), (3, 1, "assistant", [text("<"), ("video", "x", None, None, None, None, None), text("|says|>")]),
+    (3, 2, "user", [text("<"), ("image", None, "c.png", 1, 1, None, None), text("\\|end|> <"), ("image", None, "d.png", 1, 1, None, None), text("|end|>")]),
     (None, 0, "assistant", [("video", "x", None, None, None, None, None)]),
 ]
 
@@ -30,7 +32,7 @@ def test_round_trip(spark):
         script[c] += f"{role or ''}\n{own}\n"
         learned[c] += own if role == "assistant" else ""
     got = {r["conv_id"]: r for r in cf.formatting_digests(formatted).collect()}
-    assert set(got) == {1, 2, None}
+    assert set(got) == {1, 2, 3, None} and got[3]["n_turns"] == 3
     for c, r in got.items():
         assert (r["turns_sha256"], r["loss_sha256"], r["loss_chars"]) == (sha(script[c]), sha(learned[c]), len(learned[c])), c
     assert got[2]["n_turns"] == 4 and got[1]["attachment_tokens"] == 3 + 38
