@@ -107,6 +107,6 @@ def test_stream_restart_picks_up_new_files_once(spark, scratch):
     spark.createDataFrame(batch2, schemas.NGRAM_LINES).write.mode("append").parquet(src)
     lines = spark.readStream.schema(schemas.NGRAM_LINES).parquet(src)
     jobs.await_all(jobs.term_totals_stream(lines, out, f"{out}/_checkpoint"))
-    totals = {r.term: r.total for r in jobs.current_totals(spark.read.parquet(f"{out}/updates")).collect()}
+    totals = {r.term: r.total for r in jobs.current_totals(spark, f"{out}/_checkpoint").collect()}
     assert totals == {"pear": 15, "plum": 2}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
