@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chortle.llm.columns import unused
 from chortle.session import shared_dir
 from chortle.sources.tables import read_table
 
@@ -110,11 +111,12 @@ def clean_documents(docs: DataFrame, host_column: str = "source", most_documents
 
     Rows are matched by doc_id; a row without one is left out.
     """
-    judged = judge_documents(docs, host_column, most_documents).where("kept").select(F.col("doc_id").alias("of"), "common_lines")
-    judged = judged.dropDuplicates(["of"])
+    judged = judge_documents(docs, host_column, most_documents).where("kept")
+    of, common = unused(docs, "of"), unused(docs, "common_lines")
+    judged = judged.select(F.col("doc_id").alias(of), F.col("common_lines").alias(common)).dropDuplicates([of])
     mark = lambda line: F.xxhash64(split_words(F.lower(line)))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("common_lines", mark(line))), "\n")
-    return docs.join(judged, docs["doc_id"] == judged["of"]).withColumn("text", left).select(*docs.columns)
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(common, mark(line))), "\n")
+    return docs.join(judged, docs["doc_id"] == judged[of]).withColumn("text", left).select(*docs.columns)
 
 
 def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from chortle.llm.columns import unused
 from chortle.llm.packed_text import LOWER_CODES, WHITE_SPACE, blocks, mix64, seeds, shingle_hashes, span_hashes, word_spans
 from chortle.sources.tables import read_table
 
@@ -171,7 +172,9 @@ def train(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ("n_char
     share = min(1.0, sample_rows / max(labels.count(), 1))
     drawn = labels.where(F.pmod(F.xxhash64("of"), F.lit(1_000_003)) < F.lit(share * 1_000_003)).dropDuplicates(["of"])
     # At most about sample_rows pairs of numbers, so the texts need not move.
-    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn["of"]).select("label", "text", *metadata)
+    of, label = unused(docs, "of"), unused(docs, "label")
+    drawn = drawn.select(F.col("of").alias(of), F.col("label").alias(label))
+    rows = docs.join(F.broadcast(drawn), docs["doc_id"] == drawn[of]).select(F.col(label).alias("label"), "text", *metadata)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from chortle.llm import line_rules
 
 
@@ -37,6 +39,7 @@ def test_common_lines(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, host string")
     got = {r["doc_id"]: (r["kept"], r["n_common_words"]) for r in line_rules.judge_documents(docs, most_documents=4).collect()}
     assert got == {**{k: (True, 70) for k in range(4)}, 9: (False, 70), 20: (True, 0), 21: (True, 0), None: (False, 0)}
-    cleaned = {r["doc_id"]: r["text"] for r in line_rules.clean_documents(docs, most_documents=4).collect()}
+    clashing = docs.withColumn("of", F.lit(1)).withColumn("Common_Lines", F.lit("x"))
+    cleaned = {r["doc_id"]: r["text"] for r in line_rules.clean_documents(clashing, most_documents=4).collect()}
     assert cleaned[0] == f"{own(0)}\n{own(100)}" and cleaned[20] == rows[5][1] and set(cleaned) == {0, 1, 2, 3, 20, 21}
     assert line_rules.judge_documents(docs.limit(0)).count() == 0

@@ -33,8 +33,8 @@ def test_held_out_accuracy(spark, data_root):
 
 
 def test_odd_rows(spark):
-    docs = spark.createDataFrame([(1, "good text", None, "x"), (None, None, 3, "y"), (1, "good text", None, "x")],
-                                 "doc_id long, text string, n_chars long, quality_score string")
+    docs = spark.createDataFrame([(1, "good text", None, "x", 7, "o"), (None, None, 3, "y", 7, "o"), (1, "good text", None, "x", 7, "o")],
+                                 "doc_id long, text string, n_chars long, quality_score string, label int, of string")
     labels = spark.createDataFrame([(1, 1), (None, 0), (9, 5)], "doc_id long, label int")
     scored = qm.score(docs, qm.train(docs, labels)).collect()
     assert len(scored) == 3 and all(0 <= r["quality_score"] <= 1 for r in scored)
