@@ -12,9 +12,12 @@ the key of one table: 40 MinHash values serve 100 tables of four values each.
 Documents with equal sets are folded into one node before any banding, so
 exact copies cost one row.  Inside a bucket each node is paired with its
 neighbours in an order given by further MinHash values, and with the bucket's
-first node, never with all others.  All sets behind the remaining pairs are
-compared in full.  ``close_gaps`` then looks for links that neighbours alone
-cannot show (see there).
+first node, never with all others.  Each node is then compared in full with the
+partner it meets in most tables.  ``close_gaps`` finds every link between
+components that this leaves out (see there).
+
+Shingle sets are larger than the texts they come from, so they never travel:
+each task makes the sets it needs from the texts.
 """
 
 from __future__ import annotations
@@ -23,10 +26,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chortle.llm.packed_text import LOWER_CODES, WHITE_SPACE, blocks, seeds, shingle_hashes, span_hashes, word_spans
+from chortle.llm.packed_text import BLOCK_BYTES, LOWER_CODES, WHITE_SPACE, blocks, seeds, shingle_hashes, span_hashes, word_spans
+from chortle.llm.stored import stored
 from chortle.operators.graph import component_roots
 from chortle.session import shared_dir
 from chortle.sources.tables import read_table
@@ -83,32 +88,17 @@ def _signatures(width: int):
                         keys[full, k // VALUES_PER_SUB_KEY] = keys[full, k // VALUES_PER_SUB_KEY] * factors[0] + least
                 flat = pa.array(keys.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(first, last - first), pa.array(counts.astype(np.int64)),
+                    [ids.slice(first, last - first), batch.column(2).slice(first, last - first), pa.array(counts.astype(np.int64)),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * (2 * SUB_KEYS)), flat)],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "sub_keys"],
-                )
-
-    return run
-
-
-def _sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, last, hashes, bounds in document_sets(batch.column(1), width):
-                counts, sums = _contents(hashes, bounds)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(counts.astype(np.int64)),
-                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "shingles"],
+                    names=["doc_id", "mark", "n_shingles", "set_a", "set_b", "sub_keys"],
                 )
 
     return run
 
 
 def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
-    """(a, b) with a < b: bucket neighbours whose set sizes allow the threshold."""
+    """(a, b) with a < b: for each b the bucket neighbour met in most tables, of those whose set sizes allow the threshold."""
     half = F.lit(SUB_KEYS)
     tables = (
         nodes.select("node", "n_shingles", F.slice("sub_keys", F.lit(1), half).alias("left"),
@@ -128,83 +118,116 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
         .where((F.col("other.node") != F.col("node"))
                & (100 * F.least("n_shingles", "other.n_shingles") >= percent * F.greatest("n_shingles", "other.n_shingles")))
         .select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-        .distinct()
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_tables"))
+        .groupBy("b").agg(F.max(F.struct("n_tables", "a")).alias("best"))
+        .select("best.a", "b")
     )
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the similarity threshold."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
-        .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-        .select("a", "b")
-    )
+def _sets_of(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, row of each hash) of the sets of all rows."""
+    hashes, rows = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for first, last, found, bounds in document_sets(column, width):
+        hashes.append(found)
+        rows.append(np.repeat(np.arange(first, last), np.diff(bounds)))
+    return np.concatenate(hashes), np.concatenate(rows)
+
+
+def _compare(width: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy(zero_copy_only=False)
+            part = np.cumsum(size.astype(np.int64)) // BLOCK_BYTES
+            edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else []
+            for first, last in zip(edges[:-1], edges[1:]):
+                pairs = batch.slice(first, last - first)
+                (left, row), (right, other) = (_sets_of(pairs.column(c), width) for c in (2, 3))
+                hashes, row = np.concatenate([left, right]), np.concatenate([row, other])
+                order = np.lexsort((hashes, row))
+                hashes, row = hashes[order], row[order]
+                twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
+                shared = np.bincount(row[1:][twice], minlength=len(pairs))
+                union = np.bincount(row, minlength=len(pairs)) - shared
+                yield pairs.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
+
+    return run
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets reach the similarity threshold."""
+    pairs = stored(pairs, "pairs")
+    left, right = (texts.join(pairs.select(F.col(c).alias("node")).distinct(), "node", "left_semi")
+                   .select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return both.mapInArrow(_compare(width, percent), "a long, b long")
 
 
 RARITY_SLOTS = 1 << 18
 
 
-def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
-    for batch in batches:
-        hashes = batch.column(0).flatten().to_numpy().view(np.uint64)
-        counts += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=RARITY_SLOTS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+def _slot_counts(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                starts, ends, bounds = word_spans(block.data, block.offsets, WHITE_SPACE)
+                hashes, _ = shingle_hashes(span_hashes(block.data, starts, ends, LOWER_CODES), bounds, width)
+                counts += np.bincount((hashes >> np.uint64(46)).astype(np.int64), minlength=RARITY_SLOTS)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
+
+    return run
 
 
-def _rare_shingles(commonness: np.ndarray, percent: int):
+def _rare_shingles(commonness: np.ndarray, width: int, percent: int):
     """Each set's rarest shingles: so many that a similar set must share one of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(1)
-            bounds = lists.offsets.to_numpy().astype(np.int64)
-            bounds, hashes = bounds - bounds[0], lists.flatten().to_numpy()
-            sizes = np.diff(bounds)
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((hashes, commonness[(hashes.view(np.uint64) >> np.uint64(46)).astype(np.int64)], owner))
-            place = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes)
-            # Similar sets share at least t of either, so one of the first (1 - t) + 1.
-            keep = place < np.repeat((sizes * (100 - percent)) // 100 + 1, sizes)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner[keep])), pa.array(np.repeat(sizes, sizes)[keep]),
-                 pa.array(hashes[order][keep]), pa.array(place[keep])],
-                names=["node", "n_shingles", "shingle", "place"],
-            )
+            for first, _, hashes, bounds in document_sets(batch.column(1), width):
+                sizes = np.diff(bounds)
+                owner = np.repeat(np.arange(len(sizes)), sizes)
+                # Hashes are in order within a set, so a stable sort breaks ties by hash.
+                order = np.argsort((owner << 40) + commonness[(hashes >> np.uint64(46)).astype(np.int64)], kind="stable")
+                place = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes)
+                # Similar sets share at least t of either, so one of the first (1 - t) + 1.
+                keep = place < np.repeat((sizes * (100 - percent)) // 100 + 1, sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(first + owner[keep])), pa.array(np.repeat(sizes, sizes)[keep].astype(np.int32)),
+                     pa.array(hashes[order][keep].view(np.int64)), pa.array(place[keep].astype(np.int32))],
+                    names=["node", "n_shingles", "shingle", "place"],
+                )
 
     return run
 
 
-def close_gaps(sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes in different components that may still be similar.
 
     Bucket neighbours show nearly all links, but a document at the edge of a
     large group may be similar to a few members only and never stand beside
     one, and a short page may stand among longer ones that hold its passage.
-    So ``sets`` has every node, whether or not it has a neighbour.  Similar sets share one of their rarest shingles under any fixed order
-    of shingles, so nodes of different components that do are paired.  The order
-    comes from a table of ``RARITY_SLOTS`` counters over the sets, which bounds
-    what the driver holds; its precision affects speed only.
+    So ``texts`` has every node, whether or not it has a neighbour.  Similar
+    sets share one of their rarest shingles under any fixed order of shingles,
+    so nodes of different components that do are paired.  The order comes from
+    a table of ``RARITY_SLOTS`` counters over the shingles, which bounds what the
+    driver holds; its precision affects speed only.
     """
     commonness = np.zeros(RARITY_SLOTS, dtype=np.int64)
-    counted = sets.select("shingles").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n"))
-    for slot, n in counted.collect():
+    for slot, n in texts.select("text").mapInArrow(_slot_counts(width), "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
         commonness[slot] = n
-    component = F.coalesce("component", "node").alias("component")
+    # One shuffle by shingle serves the count and the join: most rare shingles have one node and go no further.
+    rare = texts.select("node", "text").mapInArrow(
+        _rare_shingles(commonness, width, percent), "node long, n_shingles int, shingle long, place int").repartition("shingle")
+    met = rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
     rare = (
-        sets.select("node", "shingles")
-        .mapInArrow(_rare_shingles(commonness, percent), "node long, n_shingles long, shingle long, place long")
-        .join(roots.withColumnRenamed("id", "node"), "node", "left")
-        .select("node", "n_shingles", "shingle", "place", component)
+        rare.join(met, "shingle").join(roots.withColumnRenamed("id", "node"), "node", "left")
+        .select("node", "n_shingles", "shingle", "place", F.coalesce("component", "node").alias("component"))
     )
+    rare = stored(rare, "rare")
     # Only shingles met in more than one component can join two.
     spread = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    rare = rare.join(spread.where(F.col("low") != F.col("high")).select("shingle"), "shingle").checkpoint()
+    rare = rare.join(spread.where("low < high").select("shingle"), "shingle")
     other = rare.select("shingle", *(F.col(c).alias(f"{c}_y") for c in ("node", "n_shingles", "place", "component")))
     # Before their first shared shingle the two sets have nothing in common, so
     # what follows it bounds the overlap.
@@ -231,28 +254,20 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     without an id.  Rows that repeat an id are each returned and labelled.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    signed = texts.mapInArrow(
-        _signatures(width), "doc_id long, n_shingles long, set_a long, set_b long, sub_keys array<long>"
-    ).checkpoint()
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("text"))
+    signed = stored(texts.mapInArrow(
+        _signatures(width), "doc_id long, mark long, n_shingles long, set_a long, set_b long, sub_keys array<long>"), "signatures")
     content = ["n_shingles", "set_a", "set_b"]
     linked = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    nodes = (
-        linked.groupBy(*content).agg(F.min(F.struct("doc_id", "sub_keys")).alias("first"))
-        .select("first.doc_id", "first.sub_keys", *content)
+    nodes = stored(
+        linked.groupBy(*content).agg(F.min(F.struct("doc_id", "mark", "sub_keys")).alias("first"))
+        .select("first.*", *content)
         # Rows with one id may differ in text, so nodes have numbers of their own.
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    pairs = candidate_pairs(nodes, percent).checkpoint()
-    sets = (
-        texts.mapInArrow(_sets(width), "doc_id long, n_shingles long, set_a long, set_b long, shingles array<long>")
-        .dropDuplicates(["doc_id", *content]).join(nodes.select("doc_id", "node", *content), ["doc_id", *content])
-        .select("node", "shingles").checkpoint()
-    )
-    links = similar_pairs(pairs, sets, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        .withColumn("node", F.monotonically_increasing_id()), "nodes")
+    owned = texts.join(nodes.select("doc_id", "mark", "node"), ["doc_id", "mark"]).select("node", "text")
+    links = similar_pairs(candidate_pairs(nodes, percent), owned, width, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     roots = component_roots(links)
-    late = similar_pairs(close_gaps(sets, roots, percent), sets, percent)
+    late = similar_pairs(close_gaps(owned, roots, width, percent), owned, width, percent)
     stars = roots.select(F.col("id").alias("src"), F.col("component").alias("dst"))
     roots = component_roots(stars.union(late))
     placed = (
