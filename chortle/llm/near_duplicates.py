@@ -7,7 +7,7 @@ documents form one component.
 *Tensored banding.*  Instead of computing fresh hash values for every banding
 table, two small collections of ``m`` sub-keys are computed per document (each
 sub-key joins two MinHash values) and each of the ``m * m`` pairs of sub-keys is
-the key of one table: 40 MinHash values serve 100 tables of four values each.
+the key of one table: 28 MinHash values serve 49 tables of four values each.
 
 Documents with equal sets are folded into one node before any banding, so
 exact copies cost one row.  Inside a bucket each node is paired with its
@@ -37,9 +37,9 @@ from chortle.session import shared_dir
 from chortle.sources.tables import read_table
 
 # Sub-keys in each of the two collections, and MinHash values in a sub-key.  A
-# pair at similarity 0.8 shares no table with probability 2 * (1 - 0.8**2)**10,
-# less than one in ten thousand.
-SUB_KEYS = 10
+# pair at similarity 0.8 shares no table with probability 2 * (1 - 0.8**2)**7,
+# one in 600; ``close_gaps`` finds those too.
+SUB_KEYS = 7
 VALUES_PER_SUB_KEY = 2
 
 
@@ -218,8 +218,11 @@ def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) ->
         commonness[slot] = n
     # One shuffle by shingle serves the count and the join: most rare shingles have one node and go no further.
     rare = texts.select("node", "text").mapInArrow(
-        _rare_shingles(commonness, width, percent), "node long, n_shingles int, shingle long, place int").repartition("shingle")
-    met = rare.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("shingle")
+        _rare_shingles(commonness, width, percent), "node long, n_shingles int, shingle long, place int"
+    ).where("shingle IS NOT NULL").repartition("shingle")
+    # It takes all columns, or Spark would shuffle the count's own apart.
+    row = F.struct("node", "n_shingles", "place")
+    met = rare.groupBy("shingle").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.node < high.node").select("shingle")
     rare = (
         rare.join(met, "shingle").join(roots.withColumnRenamed("id", "node"), "node", "left")
         .select("node", "n_shingles", "shingle", "place", F.coalesce("component", "node").alias("component"))
@@ -264,7 +267,9 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
         .select("first.*", *content)
         # Rows with one id may differ in text, so nodes have numbers of their own.
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    owned = texts.join(nodes.select("doc_id", "mark", "node"), ["doc_id", "mark"]).select("node", "text")
+    # Written apart from the signatures, so that Spark sees how small the names are.
+    owners = stored(nodes.select("doc_id", "mark", "node"), "owners")
+    owned = texts.join(owners, ["doc_id", "mark"]).select("node", "text")
     links = similar_pairs(candidate_pairs(nodes, percent), owned, width, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     roots = component_roots(links)
     late = similar_pairs(close_gaps(owned, roots, width, percent), owned, width, percent)
