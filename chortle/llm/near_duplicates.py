@@ -9,8 +9,9 @@ table, two small collections of ``m`` sub-keys are computed per document (each
 sub-key joins two MinHash values) and each of the ``m * m`` pairs of sub-keys is
 the key of one table: 28 MinHash values serve 49 tables of four values each.
 
-Documents with equal sets are folded into one node before any banding, so
-exact copies cost one row.  Inside a bucket each node is paired with its
+Documents with equal texts are folded into one node before any banding, so
+exact copies cost one row.  A node is named by the hash of its text, which every
+task can tell without a join.  Inside a bucket each node is paired with its
 neighbours in an order given by further MinHash values, and with the bucket's
 first node, never with all others.  Each node is then compared in full with the
 partner it meets in most tables.  ``close_gaps`` finds every link between
@@ -41,6 +42,8 @@ from chortle.sources.tables import read_table
 # one in 600; ``close_gaps`` finds those too.
 SUB_KEYS = 7
 VALUES_PER_SUB_KEY = 2
+# Of its 14 sub-keys such a pair shares 9 on average, and fewer than this in one case of 500.
+LEAST_SHARED = 4
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -58,17 +61,6 @@ def document_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.n
         yield block.first, block.last, hashes[new], np.searchsorted(owner[new], np.arange(len(bounds)))
 
 
-def _contents(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Size of each set and two sums over its hashes, which tell sets apart."""
-    counts = np.diff(bounds)
-    full = np.flatnonzero(counts)
-    sums = np.zeros((2, len(counts)), dtype=np.uint64)
-    if len(full):
-        sums[0, full] = np.add.reduceat(hashes, bounds[:-1][full])
-        sums[1, full] = np.add.reduceat(hashes * (hashes >> np.uint64(32)), bounds[:-1][full])
-    return counts, sums
-
-
 def _signatures(width: int):
     n_values = 2 * SUB_KEYS * VALUES_PER_SUB_KEY
     factors = seeds(n_values, 11) | np.uint64(1)
@@ -78,7 +70,7 @@ def _signatures(width: int):
         for batch in batches:
             ids = batch.column(0)
             for first, last, hashes, bounds in document_sets(batch.column(1), width):
-                counts, sums = _contents(hashes, bounds)
+                counts = np.diff(bounds)
                 full = np.flatnonzero(counts)
                 at = bounds[:-1][full]
                 keys = np.zeros((last - first, 2 * SUB_KEYS), dtype=np.uint64)
@@ -89,9 +81,8 @@ def _signatures(width: int):
                 flat = pa.array(keys.view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, last - first), batch.column(2).slice(first, last - first), pa.array(counts.astype(np.int64)),
-                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
                      pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * (2 * SUB_KEYS)), flat)],
-                    names=["doc_id", "mark", "n_shingles", "set_a", "set_b", "sub_keys"],
+                    names=["doc_id", "node", "n_shingles", "sub_keys"],
                 )
 
     return run
@@ -112,7 +103,7 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     me = F.struct("node", "n_shingles")
     near = tables.select("node", "n_shingles", F.lag(me).over(order).alias("previous"),
                          F.first(me).over(order).alias("pivot"))
-    return (
+    best = (
         near.where(F.col("previous").isNotNull())
         .select("node", "n_shingles", F.explode(F.array("previous", "pivot")).alias("other"))
         .where((F.col("other.node") != F.col("node"))
@@ -122,6 +113,9 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
         .groupBy("b").agg(F.max(F.struct("n_tables", "a")).alias("best"))
         .select("best.a", "b")
     )
+    keys_a, keys_b = (nodes.select(F.col("node").alias(c), F.col("sub_keys").alias(f"keys_{c}")) for c in ("a", "b"))
+    equal = F.size(F.filter(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), lambda same: same))
+    return best.join(keys_a, "a").join(keys_b, "b").where(equal >= LEAST_SHARED).select("a", "b")
 
 
 def _sets_of(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,12 +147,13 @@ def _compare(width: int, percent: int):
     return run
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full sets reach the similarity threshold."""
-    pairs = stored(pairs, "pairs")
-    left, right = (texts.join(pairs.select(F.col(c).alias("node")).distinct(), "node", "left_semi")
-                   .select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    # The first document of each node stands for all its copies; one shuffle of the texts serves both ends.
+    for c in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(c), F.col("doc_id").alias(f"doc_{c}")), c)
+    left, right = (texts.select(F.col("doc_id").alias(f"doc_{c}"), F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    both = stored(pairs, "pairs").join(left, ["doc_a", "a"]).join(right, ["doc_b", "b"]).select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_compare(width, percent), "a long, b long")
 
 
@@ -183,7 +178,11 @@ def _rare_shingles(commonness: np.ndarray, width: int, percent: int):
     """Each set's rarest shingles: so many that a similar set must share one of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            # Copies within a task add nothing.
+            new = [node not in seen and not seen.add(node) for node in batch.column(0).to_pylist()]
+            batch = batch.filter(pa.array(new, pa.bool_()))
             for first, _, hashes, bounds in document_sets(batch.column(1), width):
                 sizes = np.diff(bounds)
                 owner = np.repeat(np.arange(len(sizes)), sizes)
@@ -225,7 +224,7 @@ def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) ->
     met = rare.groupBy("shingle").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.node < high.node").select("shingle")
     rare = (
         rare.join(met, "shingle").join(roots.withColumnRenamed("id", "node"), "node", "left")
-        .select("node", "n_shingles", "shingle", "place", F.coalesce("component", "node").alias("component"))
+        .select("node", "n_shingles", "shingle", "place", F.coalesce("component", "node").alias("component")).distinct()
     )
     rare = stored(rare, "rare")
     # Only shingles met in more than one component can join two.
@@ -257,32 +256,24 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     without an id.  Rows that repeat an id are each returned and labelled.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).withColumn("mark", F.xxhash64("text"))
-    signed = stored(texts.mapInArrow(
-        _signatures(width), "doc_id long, mark long, n_shingles long, set_a long, set_b long, sub_keys array<long>"), "signatures")
-    content = ["n_shingles", "set_a", "set_b"]
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("node"))
+    signed = stored(texts.mapInArrow(_signatures(width), "doc_id long, node long, n_shingles long, sub_keys array<long>"), "signatures")
     linked = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    nodes = stored(
-        linked.groupBy(*content).agg(F.min(F.struct("doc_id", "mark", "sub_keys")).alias("first"))
-        .select("first.*", *content)
-        # Rows with one id may differ in text, so nodes have numbers of their own.
-        .withColumn("node", F.monotonically_increasing_id()), "nodes")
-    # Written apart from the signatures, so that Spark sees how small the names are.
-    owners = stored(nodes.select("doc_id", "mark", "node"), "owners")
-    owned = texts.join(owners, ["doc_id", "mark"]).select("node", "text")
-    links = similar_pairs(candidate_pairs(nodes, percent), owned, width, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    roots = component_roots(links)
-    late = similar_pairs(close_gaps(owned, roots, width, percent), owned, width, percent)
+    nodes = stored(linked.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sub_keys")).alias("first")).select("node", "first.*"), "nodes")
+    texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
+    links = similar_pairs(candidate_pairs(nodes, percent), nodes, texts, width, percent)
+    roots = component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    late = similar_pairs(close_gaps(texts, roots, width, percent), nodes, texts, width, percent)
     stars = roots.select(F.col("id").alias("src"), F.col("component").alias("dst"))
     roots = component_roots(stars.union(late))
     placed = (
-        nodes.join(roots, nodes["node"] == roots["id"], "left")
-        .select("doc_id", *content, F.coalesce("component", "node").alias("component"))
+        nodes.join(roots.withColumnRenamed("id", "node"), "node", "left")
+        .select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     )
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    labels = placed.join(least, "component").select(*content, "component_id")
+    labels = placed.join(least, "component").select("node", "component_id")
     return (
-        signed.select("doc_id", *content).join(labels, content, "left")
+        signed.select("doc_id", "node", "n_shingles").join(labels, "node", "left")
         .select("doc_id", "n_shingles",
                 F.when((F.col("n_shingles") == 0) | F.col("doc_id").isNull(), F.col("doc_id"))
                 .otherwise(F.col("component_id")).alias("component_id"))
