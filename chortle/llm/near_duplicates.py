@@ -42,8 +42,8 @@ from chortle.sources.tables import read_table
 # one in 600; ``close_gaps`` finds those too.
 SUB_KEYS = 7
 VALUES_PER_SUB_KEY = 2
-# Of its 14 sub-keys such a pair shares 9 on average, and fewer than this in one case of 500.
-LEAST_SHARED = 4
+# Words of 64 bits in the sketch of a set: each shingle flips one bit.
+SKETCH_WORDS = 32
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -79,10 +79,14 @@ def _signatures(width: int):
                         least = np.minimum.reduceat((hashes ^ shifts[k]) * factors[k], at)
                         keys[full, k // VALUES_PER_SUB_KEY] = keys[full, k // VALUES_PER_SUB_KEY] * factors[0] + least
                 flat = pa.array(keys.view(np.int64).ravel())
+                sketch = np.zeros((last - first) * SKETCH_WORDS, dtype=np.uint64)
+                word = np.repeat(np.arange(last - first), counts) * SKETCH_WORDS + (hashes % np.uint64(SKETCH_WORDS)).astype(np.int64)
+                np.bitwise_xor.at(sketch, word, np.uint64(1) << (hashes >> np.uint64(58)))
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, last - first), batch.column(2).slice(first, last - first), pa.array(counts.astype(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * (2 * SUB_KEYS)), flat)],
-                    names=["doc_id", "node", "n_shingles", "sub_keys"],
+                     pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * (2 * SUB_KEYS)), flat),
+                     pa.ListArray.from_arrays(pa.array(np.arange(last - first + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(sketch.view(np.int64)))],
+                    names=["doc_id", "node", "n_shingles", "sub_keys", "sketch"],
                 )
 
     return run
@@ -103,7 +107,7 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     me = F.struct("node", "n_shingles")
     near = tables.select("node", "n_shingles", F.lag(me).over(order).alias("previous"),
                          F.first(me).over(order).alias("pivot"))
-    best = (
+    return (
         near.where(F.col("previous").isNotNull())
         .select("node", "n_shingles", F.explode(F.array("previous", "pivot")).alias("other"))
         .where((F.col("other.node") != F.col("node"))
@@ -113,9 +117,6 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
         .groupBy("b").agg(F.max(F.struct("n_tables", "a")).alias("best"))
         .select("best.a", "b")
     )
-    keys_a, keys_b = (nodes.select(F.col("node").alias(c), F.col("sub_keys").alias(f"keys_{c}")) for c in ("a", "b"))
-    equal = F.size(F.filter(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), lambda same: same))
-    return best.join(keys_a, "a").join(keys_b, "b").where(equal >= LEAST_SHARED).select("a", "b")
 
 
 def _sets_of(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,9 +152,13 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: i
     """The pairs (a, b) of nodes whose full sets reach the similarity threshold."""
     # The first document of each node stands for all its copies; one shuffle of the texts serves both ends.
     for c in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(c), F.col("doc_id").alias(f"doc_{c}")), c)
-    left, right = (texts.select(F.col("doc_id").alias(f"doc_{c}"), F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    both = stored(pairs, "pairs").join(left, ["doc_a", "a"]).join(right, ["doc_b", "b"]).select("a", "b", "text_a", "text_b")
+        pairs = pairs.join(nodes.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("doc_id", "n_shingles", "sketch"))), c)
+    # Each bit that differs stands for a shingle that only one set has, so no similar pair is lost here.
+    differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    pairs = pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
+    pairs = pairs.select("a", "b", "doc_id_a", "doc_id_b")
+    left, right = (texts.select(F.col("doc_id").alias(f"doc_id_{c}"), F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    both = stored(pairs, "pairs").join(left, ["doc_id_a", "a"]).join(right, ["doc_id_b", "b"]).select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_compare(width, percent), "a long, b long")
 
 
@@ -257,9 +262,9 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("node"))
-    signed = stored(texts.mapInArrow(_signatures(width), "doc_id long, node long, n_shingles long, sub_keys array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(_signatures(width), "doc_id long, node long, n_shingles long, sub_keys array<long>, sketch array<long>"), "signatures")
     linked = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    nodes = stored(linked.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sub_keys")).alias("first")).select("node", "first.*"), "nodes")
+    nodes = stored(linked.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sub_keys", "sketch")).alias("first")).select("node", "first.*"), "nodes")
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     links = similar_pairs(candidate_pairs(nodes, percent), nodes, texts, width, percent)
     roots = component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
