@@ -6,10 +6,11 @@ starts earlier: in a document with a smaller id, or further left in the same one
 *Where strings meet.*  Every window of ``length`` bytes is named by the smallest
 hash among the shorter strings inside it.  Equal windows have equal names, and
 neighbouring windows mostly share one, so a text falls into pieces that carry
-about thirty windows each.  Pieces with one name meet in one bucket; a name that
-occurs once holds a repeat only if its text is periodic.
+about thirty windows each.  Names and digests of pieces are compared first.  They
+settle equal pieces, and unique text never leaves its task: only pieces that
+share a name but differ, or that are periodic, are cut out and compared.
 
-*How repeats are found.*  Within a bucket the pieces form shards.  Each shard is
+*How repeats are found.*  Pieces with one name meet in one bucket, where they form shards.  Each shard is
 sorted by itself and gives its Burrows-Wheeler transform.  The transforms are
 merged by refining their interleaving: every round sorts by one more character,
 using only the transforms and their last-to-first maps, and splits the intervals
@@ -20,26 +21,30 @@ hold several suffixes are the repeats, and suffixes are never compared again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chortle.llm.packed_text import BYTE_CODES, blocks, mix64, powers, seeds
+from chortle.llm.packed_text import BYTE_CODES, blocks, mix64, powers
+from chortle.llm.stored import stored
 from chortle.session import shared_dir
 from chortle.sources.tables import read_table
 
 LENGTH = 100
 # Bytes of the strings whose hashes name a window.
 NAME_BYTES = 36
-# Text that one bucket gets on average, pieces overlapping included.
-BUCKET_BYTES = 24_000_000
+# Text that one bucket gets on average, pieces overlapping included: little, so that merging stays in the processor's cache.
+BUCKET_BYTES = 1 << 20
 SHARD_BYTES = 1 << 18
 # Longest piece, in windows; only periodic text reaches it.
 MOST_WINDOWS = 1024
 
-_PIECE = "bucket long, name long, doc_id long, start long, n_windows long, text binary"
+# What is known of a piece from its own block: nothing, that it may repeat inside itself, or that it equals an earlier one.
+OPEN, PERIODIC, SETTLED = 0, 1, 2
+_PIECE = "name long, digest long, doc_id long, version int, start long, n_windows long, kind int"
 
 
 def window_names(data: np.ndarray, length: int) -> np.ndarray:
@@ -59,10 +64,15 @@ def window_names(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1: width - 1 + n])
 
 
-def _pieces(length: int, n_buckets: int):
+def _recurs(text: bytes, n_windows: int, length: int) -> bool:
+    """Whether a window may occur twice in a piece: then what all its windows share comes again."""
+    return n_windows > length - NAME_BYTES + 1 or text.find(text[n_windows - 1: n_windows - 1 + NAME_BYTES], n_windows) >= 0
+
+
+def _pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, versions = (batch.column(c).to_numpy(zero_copy_only=False) for c in (0, 2))
             for block in blocks(batch.column(1)):
                 if len(block.data) < length:
                     continue
@@ -74,24 +84,34 @@ def _pieces(length: int, n_buckets: int):
                 new[1:] = (names[1:] != names[:-1]) | (doc[1:] != doc[:-1])
                 new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % MOST_WINDOWS == 0
                 first = np.flatnonzero(new & inside)
+                if not len(first):
+                    continue
                 counts = np.add.reduceat(inside.astype(np.int64), np.flatnonzero(new))[inside[new]]
-                # Equal pieces of this block: the first stands for all, the others are repeats already.
-                power, inverse = powers(len(block.data) + 1)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE_CODES[block.data] * power[: len(block.data)], dtype=np.uint64)])
-                content = mix64((sums[first + counts + length - 1] - sums[first]) * inverse[first]) ^ seeds(1)[0] * counts.astype(np.uint64)
-                owner, start = ids[block.first + doc[first]], first - block.offsets[doc[first]]
-                order = np.lexsort((start, owner, content))
-                leads = np.ones(len(order), dtype=bool)
-                leads[1:] = content[order][1:] != content[order][:-1]
-                lead = np.zeros(len(order), dtype=bool)
-                lead[order] = leads
                 raw = block.data.tobytes()
-                texts = [raw[a: a + n + length - 1] if keep else None for a, n, keep in zip(first.tolist(), counts.tolist(), lead.tolist())]
-                own = names[first]
+                texts = [raw[a: a + n + length - 1] for a, n in zip(first.tolist(), counts.tolist())]
+                digest = np.frombuffer(b"".join(blake2b(t, digest_size=8).digest() for t in texts), dtype=np.int64)
+                kind = np.where([_recurs(t, n, length) for t, n in zip(texts, counts.tolist())], PERIODIC, OPEN)
+                name, row = names[first], doc[first]
+                owner, start = ids[block.first + row], first - block.offsets[row]
+                # The first of equal pieces stands for all: the others are repeats, or the same place in a row that comes twice.
+                order = np.lexsort((start, owner, digest, name))
+                leads = np.append(True, (digest[order][1:] != digest[order][:-1]) | (name[order][1:] != name[order][:-1]))
+                lead = np.empty(len(order), dtype=np.int64)
+                lead[order] = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
+                later = (owner != owner[lead]) | (start != start[lead])
+                kind[later] = SETTLED
+                used = np.flatnonzero(later | (lead == np.arange(len(lead))))
+                # Settled neighbours become one span, and its name only serves to spread them.
+                head = np.ones(len(used), dtype=bool)
+                head[1:] = ~(later[used][1:] & later[used][:-1] & (np.diff(used) == 1) & (row[used][1:] == row[used][:-1]))
+                counts = np.add.reduceat(counts[used], np.flatnonzero(head))
+                used = used[head]
+                spread = mix64(owner.astype(np.uint64) ^ mix64(start.astype(np.uint64)))
+                name = np.where(later, spread, name)[used]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((own % np.uint64(n_buckets)).astype(np.int64)), pa.array(own.view(np.int64)), pa.array(owner, pa.int64()),
-                     pa.array(start), pa.array(counts), pa.array(texts, pa.binary())],
-                    names=["bucket", "name", "doc_id", "start", "n_windows", "text"])
+                    [pa.array(name.view(np.int64)), pa.array(digest[used]), pa.array(owner[used], pa.int64()),
+                     pa.array(versions[block.first + row[used]], pa.int32()), pa.array(start[used]), pa.array(counts), pa.array(kind[used], pa.int32())],
+                    names=["name", "digest", "doc_id", "version", "start", "n_windows", "kind"])
 
     return run
 
@@ -172,9 +192,11 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, texts: list[bytes], lengt
     owner, offset, interval = owner[whole], offset[whole], interval[whole]
     at = start[owner] + offset
     order = np.lexsort((at, doc[owner], interval))
-    later = np.zeros(len(order), dtype=bool)
-    later[1:] = interval[order][1:] == interval[order][:-1]
-    found = order[later]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = interval[order][1:] != interval[order][:-1]
+    lead = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    # Rows that share an id may hold one string at one place.
+    found = order[(doc[owner[order]] != doc[owner[lead]]) | (at[order] != at[lead])]
     doc, at = doc[owner[found]], at[found]
     order = np.lexsort((at, doc))
     doc, at = doc[order], at[order]
@@ -183,54 +205,53 @@ def _later_windows(doc: np.ndarray, start: np.ndarray, texts: list[bytes], lengt
     yield from zip(doc[edge].tolist(), at[edge].tolist(), (at[stop] + length).tolist())
 
 
+def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc, text, version, places in zip(*(batch.column(c) for c in range(4))):
+            raw = (text.as_py() or "").encode()
+            own = [p for p in places.as_py() if p["version"] == version.as_py()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p["bucket"] for p in own], pa.int64()), pa.array([doc.as_py()] * len(own), pa.int64()), pa.array([p["start"] for p in own], pa.int64()),
+                 pa.array([raw[p["start"]: p["stop"]] for p in own], pa.binary())], names=["bucket", "doc_id", "start", "text"])
+
+
 def _repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
-        name, doc, start, count = (table[c].to_numpy() for c in ("name", "doc_id", "start", "n_windows"))
-        order = np.lexsort((table["text"].is_null().to_numpy(), start, doc, name))
-        # Rows that repeat an id bring pieces twice; one of each, with its text if it has one, is enough.
-        same = (name[order][1:] == name[order][:-1]) & (doc[order][1:] == doc[order][:-1]) & (start[order][1:] == start[order][:-1])
-        order = order[np.append(True, ~same)]
-        name, doc, start, count = name[order], doc[order], start[order], count[order]
-        texts = table["text"].take(pa.array(order)).to_pylist()
-        edges = np.append(np.flatnonzero(np.append(True, name[1:] != name[:-1])), len(name))
-        spans: list[tuple[int, int, int]] = []
-        rest: list[int] = []
-
-        def recurs(text: bytes, n: int) -> bool:
-            # Periodic text repeats within one piece; then what all its windows share comes again.
-            return n > length - NAME_BYTES + 1 or text.find(text[n - 1: n - 1 + NAME_BYTES], n) >= 0
-
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            if b - a == 1:
-                if texts[a] is not None and recurs(texts[a], int(count[a])):
-                    rest.append(a)
-                continue
-            seen: set[bytes] = set()
-            own = []
-            for k in range(a, b):
-                if texts[k] is None or texts[k] in seen:
-                    spans.append((int(doc[k]), int(start[k]), int(start[k] + count[k] + length - 1)))
-                else:
-                    seen.add(texts[k])
-                    own.append(k)
-            if len(own) > 1 or own and recurs(texts[own[0]], int(count[own[0]])):
-                rest += own
-        if rest:
-            spans += _later_windows(doc[rest], start[rest], [texts[k] for k in rest], length)
-        columns = zip(*spans) if spans else ([], [], [])
-        return pa.table([pa.array(list(c), pa.int64()) for c in columns], names=["of", "start", "stop"])
+        doc, start = (table[c].to_numpy() for c in ("doc_id", "start"))
+        columns = zip(*_later_windows(doc, start, table["text"].to_pylist(), length))
+        return pa.table([pa.array(list(c), pa.int64()) for c in list(columns) or ([], [], [])], names=["of", "start", "stop"])
 
     return run
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(of, spans): for each document with repeats, the byte spans to remove, in no order and overlapping."""
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.octet_length("text") >= length)
-    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(1, 4 * size // BUCKET_BYTES)
-    found = texts.mapInArrow(_pieces(length, n_buckets), _PIECE).groupBy("bucket").applyInArrow(
-        _repeats(length), "of long, start long, stop long")
-    return found.groupBy("of").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(of, spans): for each document with repeats, the byte spans to remove, in no order and overlapping.
+
+    ``texts`` has a long ``doc_id``, never null, and ``text``.
+    """
+    long = texts.where(F.octet_length("text") >= length).select("doc_id", "text", F.hash("text").alias("version"))
+    pieces = long.mapInArrow(_pieces(length), _PIECE).repartition("name")
+    equal = Window.partitionBy("name", "digest").orderBy("doc_id", "start")
+    named = Window.partitionBy("name")
+    later = (F.col("kind") == SETTLED) | (F.col("place") > 1)
+    met = (
+        pieces.withColumn("place", F.rank().over(equal))
+        .withColumn("differ", F.min("digest").over(named) != F.max("digest").over(named))
+        .where(later | F.col("differ") | (F.col("kind") == PERIODIC))
+        .select("name", "doc_id", "version", "start", "n_windows", (F.col("start") + F.col("n_windows") + length - 1).alias("stop"), later.alias("later"))
+    )
+    met = stored(met, "pieces")
+    compared = met.where("NOT later").drop("later").distinct()
+    size = compared.select(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
+    bucket = F.pmod("name", F.lit(max(1, size // BUCKET_BYTES)))
+    places = compared.groupBy("doc_id").agg(F.collect_list(F.struct(bucket.alias("bucket"), "version", "start", "stop")).alias("places"))
+    found = (
+        texts.join(places, "doc_id").select("doc_id", "text", F.hash("text").alias("version"), "places")
+        .mapInArrow(_cut_out, "bucket long, doc_id long, start long, text binary")
+        .groupBy("bucket").applyInArrow(_repeats(length), "of long, start long, stop long")
+    )
+    spans = found.union(met.where("later").select("doc_id", "start", "stop"))
+    return spans.groupBy("of").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +280,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     occurrence for others; rows that repeat an id are cut alike.
     """
     shared_dir(docs.sparkSession)
-    spans = repeated_spans(docs, length)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(spans, texts["doc_id"] == spans["of"], "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    named = texts.where("doc_id IS NOT NULL")
+    spans = repeated_spans(named, length)
+    cut = named.join(spans, named["doc_id"] == spans["of"], "left").select("doc_id", "text", "spans")
+    whole = texts.where("doc_id IS NULL").select("doc_id", "text", F.lit(None).cast(cut.schema["spans"].dataType).alias("spans"))
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return cut.mapInArrow(_cut, schema).union(whole.mapInArrow(_cut, schema))
 
 
 def repeats_report(spark: SparkSession, tables_dir: str) -> DataFrame:
