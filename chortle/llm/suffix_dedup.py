@@ -37,8 +37,8 @@ LENGTH = 100
 # Bytes of the strings whose hashes name a window.
 NAME_BYTES = 36
 # Text that one bucket gets on average, pieces overlapping included: little, so that merging stays in the processor's cache.
-BUCKET_BYTES = 1 << 20
-SHARD_BYTES = 1 << 18
+BUCKET_BYTES = 1 << 18
+SHARD_BYTES = 1 << 16
 # Longest piece, in windows; only periodic text reaches it.
 MOST_WINDOWS = 1024
 

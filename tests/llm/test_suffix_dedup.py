@@ -58,3 +58,12 @@ def test_equals_window_search(spark, monkeypatch, shard_bytes):
         assert sd.remove_repeats(frame.limit(0)).count() == 0
         twins = sd.remove_repeats(frame.where("doc_id IN (3, 100)").union(frame.where("doc_id = 3"))).collect()
         assert sorted((r["doc_id"], r["n_removed"] > 0) for r in twins) == [(3, False), (3, False), (100, True)]
+
+
+def test_rows_that_share_an_id_but_not_their_text(spark):
+    rng = random.Random(12)
+    word = lambda n: "".join(rng.choice("abcdefghij ") for _ in range(n))
+    head, tail = word(400), word(300)
+    docs = [(1, head + word(50)), (1, head + word(50)), (2, "x" + tail), (3, word(20) + tail + word(20)), (None, head)]
+    got = sd.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_removed"]) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 0), (3, 300)]
