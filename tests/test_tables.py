@@ -110,3 +110,19 @@ def test_stream_restart_picks_up_new_files_once(spark, scratch):
     totals = {r.term: r.total for r in jobs.current_totals(spark, f"{out}/_checkpoint").collect()}
     assert totals == {"pear": 15, "plum": 2}
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_small_files_stream_in_one_batch(spark, scratch):
+    from pathlib import Path
+
+    from chortle import schemas
+    from chortle.sources.tables import stream_table
+    from chortle.streaming import jobs
+
+    lines = spark.createDataFrame([("a", f"pear {1990 + k} 1") for k in range(6)], schemas.NGRAM_LINES)
+    lines.repartition(6).write.parquet(f"{scratch}/ngram_lines.parquet")
+    out = f"{scratch}/out"
+    stream = stream_table(spark, scratch, "ngram_lines", schemas.NGRAM_LINES, streams.BYTES_PER_BATCH)
+    jobs.await_all(jobs.term_totals_stream(stream, out, f"{out}/_checkpoint"))
+    assert len(list(Path(f"{out}/updates").glob("batch_id=*"))) == 1
+    assert jobs.current_totals(spark, f"{out}/_checkpoint").first().total == 6
