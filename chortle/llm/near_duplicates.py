@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chortle.llm.packed_text import BLOCK_BYTES, LOWER_CODES, WHITE_SPACE, blocks, seeds, shingle_hashes, span_hashes, word_spans
+from chortle.llm.picked import picked_rows
 from chortle.llm.stored import stored
 from chortle.operators.graph import component_roots
 from chortle.session import shared_dir
@@ -148,17 +149,24 @@ def _compare(width: int, percent: int):
     return run
 
 
-def similar_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets reach the similarity threshold."""
-    # The first document of each node stands for all its copies; one shuffle of the texts serves both ends.
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that their sketches don't rule out, with a document of each: doc_id_a and doc_id_b."""
+    # The first document of each node stands for all its copies.
     for c in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(c), *(F.col(x).alias(f"{x}_{c}") for x in ("doc_id", "n_shingles", "sketch"))), c)
     # Each bit that differs stands for a shingle that only one set has, so no similar pair is lost here.
     differ = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     pairs = pairs.where((100 + percent) * differ <= (100 - percent) * (F.col("n_shingles_a") + F.col("n_shingles_b")))
-    pairs = pairs.select("a", "b", "doc_id_a", "doc_id_b")
-    left, right = (texts.select(F.col("doc_id").alias(f"doc_id_{c}"), F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    both = stored(pairs, "pairs").join(left, ["doc_id_a", "a"]).join(right, ["doc_id_b", "b"]).select("a", "b", "text_a", "text_b")
+    return stored(pairs.select("a", "b", "doc_id_a", "doc_id_b"), "pairs")
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The likely pairs (a, b) of nodes whose full sets reach the similarity threshold."""
+    ends = pairs.select(F.explode(F.array(*(F.struct(F.col(f"doc_id_{c}").alias("doc_id"), F.col(c).alias("node")) for c in ("a", "b")))).alias("end"))
+    # Few documents have a partner; only these send their texts.
+    found = stored(picked_rows(texts, ends.select("end.*").distinct()).select("node", "text").dropDuplicates(["node"]), "pair-texts")
+    left, right = (found.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(_compare(width, percent), "a long, b long")
 
 
@@ -248,6 +256,14 @@ def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) ->
     )
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are in different components, with these: low and high."""
+    for c in ("a", "b"):
+        pairs = pairs.join(roots.select(F.col("id").alias(c), F.col("component").alias(f"in_{c}")), c, "left")
+    ends = [F.coalesce(f"in_{c}", c) for c in ("a", "b")]
+    return pairs.withColumns({"low": F.least(*ends), "high": F.greatest(*ends)}).where("low < high").drop("in_a", "in_b")
+
+
 def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80,
                               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -266,11 +282,17 @@ def near_duplicate_components(docs: DataFrame, width: int = 5, percent: int = 80
     linked = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     nodes = stored(linked.groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sub_keys", "sketch")).alias("first")).select("node", "first.*"), "nodes")
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    links = similar_pairs(candidate_pairs(nodes, percent), nodes, texts, width, percent)
+    links = similar_pairs(likely_pairs(candidate_pairs(nodes, percent), nodes, percent), texts, width, percent)
     roots = component_roots(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    late = similar_pairs(close_gaps(texts, roots, width, percent), nodes, texts, width, percent)
-    stars = roots.select(F.col("id").alias("src"), F.col("component").alias("dst"))
-    roots = component_roots(stars.union(late))
+    late = likely_pairs(close_gaps(texts, roots, width, percent), nodes, percent)
+    # One link joins two components. So each component is compared with one other first, and all pairs that are
+    # still apart after that; a large group of similar texts then needs few comparisons.
+    for one_each in (True, False):
+        apart = _apart(late, roots)
+        if one_each:
+            apart = apart.groupBy("high").agg(F.min(F.struct("low", *late.columns)).alias("pair")).select("pair.*")
+        stars = roots.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+        roots = component_roots(stars.union(similar_pairs(stored(apart.select(*late.columns), "pairs"), texts, width, percent)))
     placed = (
         nodes.join(roots.withColumnRenamed("id", "node"), "node", "left")
         .select("node", "doc_id", F.coalesce("component", "node").alias("component"))

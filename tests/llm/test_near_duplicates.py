@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from chortle.llm.near_duplicates import near_duplicate_components
+from chortle.llm.near_duplicates import _apart, near_duplicate_components
 
 
 def components(rows, width, percent):
@@ -67,3 +67,10 @@ def test_different_texts_with_one_id(spark):
     rows = [(1, one), (2, two), (5, one + " end"), (5, two + " end")]
     got = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in got) == [(1, 1, True), (2, 2, True), (5, 1, False), (5, 2, False)]
+
+
+def test_pairs_within_a_component_are_not_compared_again(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 5), (5, 6), (7, 8)], "a long, b long")
+    roots = spark.createDataFrame([(2, 1), (6, 5)], "id long, component long")
+    got = {(r["a"], r["b"], r["low"], r["high"]) for r in _apart(pairs, roots).collect()}
+    assert got == {(2, 5, 1, 5), (7, 8, 7, 8)}
