@@ -42,11 +42,20 @@ def fit(labelled: DataFrame, vocabulary: DataFrame, alpha: float = ALPHA) -> Dat
     gathered per row.  Reading the model fails on no rows or an empty
     vocabulary.
     """
+    return fit_hits(vocabulary_hits(labelled, vocabulary), vocabulary, alpha)
+
+
+def vocabulary_hits(labelled: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(label, hits): the vocabulary words in each text, all that fitting and scoring need of it."""
     words = vocabulary_words(vocabulary)
     if not words:
         raise ValueError("empty vocabulary")
-    vocab = F.array(*[F.lit(w) for w in words])
-    hits = labelled.select("label", F.explode(F.array_intersect(T.tokens("text"), vocab)).alias("token"))
+    return labelled.select("label", T.vocabulary_hits(T.tokens("text"), words).alias("hits"))
+
+
+def fit_hits(labelled: DataFrame, vocabulary: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """The model table of ``fit``, from rows of ``vocabulary_hits``."""
+    hits = labelled.select("label", F.explode("hits").alias("token"))
     feature_counts = hits.groupBy("label", "token").agg(F.count(F.lit(1)).alias("feature_count"))
     class_counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("class_count"))
     grid = vocabulary.where(F.col("token").isNotNull()).select(
@@ -116,6 +125,11 @@ def predict(texts: DataFrame, weights: ScoringWeights, keep: tuple[str, ...] = (
     return with_hits.select(*keep, *_scores("_hits", weights))
 
 
+def predict_hits(labelled: DataFrame, weights: ScoringWeights) -> DataFrame:
+    """label, margin and prediction for every row of ``vocabulary_hits``."""
+    return labelled.select("label", *_scores("hits", weights))
+
+
 def _scores(hits: str, weights: ScoringWeights, prefix: str = "") -> tuple[Column, Column]:
     """The margin and the prediction as columns, from the vocabulary words found in a text."""
     if weights.only_class is not None:

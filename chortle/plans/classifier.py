@@ -159,9 +159,12 @@ def funny_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label versus prediction counts over the training rows (a regression figure)."""
-    labelled = label_reviews(spark, tables_dir)
-    weights = nb.ScoringWeights(fit_naive_bayes(spark, tables_dir))
-    return nb.confusion_matrix(nb.predict(labelled, weights, keep=("label",)))
+    labelled, out = label_reviews(spark, tables_dir), work_dir(spark, "training-matrix")
+    vocab = save_vocabulary(_vocabulary(labelled, _stops(spark, tables_dir)), f"{out}/vocabulary")
+    # Texts are cut into words once; the model is fitted on and applied to the few that count.
+    hits = save_table(nb.vocabulary_hits(labelled, vocab), f"{out}/hits")
+    weights = nb.ScoringWeights(save_model(nb.fit_hits(hits, vocab), f"{out}/model"))
+    return nb.confusion_matrix(nb.predict_hits(hits, weights))
 
 
 def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:

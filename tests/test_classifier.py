@@ -117,3 +117,13 @@ def test_first_rows_matches_sorting(spark):
     for n in (0, 1, 17, 150, 299, 300, 1000):
         got = sorted(tuple(r) for r in first_rows(df, n, ["d", "id", "t", "s"]).collect())
         assert got == sorted(rows)[:n], n
+
+
+def test_vocabulary_hits_are_all_that_a_model_needs(spark):
+    labelled = spark.createDataFrame([(1, "Fun fun pie"), (1, "pie, naïve"), (0, "dull"), (0, ""), (0, "fun dull")], "label int, text string")
+    vocab = spark.createDataFrame([(0, "fun", 3), (1, "pie", 2)], "idx int, token string, freq long")
+    hits = nb.vocabulary_hits(labelled, vocab)
+    model = nb.fit_hits(hits, vocab)
+    assert sorted(model.collect()) == sorted(nb.fit(labelled, vocab).collect())
+    weights = nb.ScoringWeights(model)
+    assert sorted(nb.predict_hits(hits, weights).collect()) == sorted(nb.predict(labelled, weights, keep=("label",)).collect())
