@@ -24,15 +24,16 @@ each task makes the sets it needs from the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chortle.llm.packed_text import BLOCK_BYTES, LOWER_CODES, WHITE_SPACE, blocks, seeds, shingle_hashes, span_hashes, word_spans
+from chortle.llm.packed_text import LOWER_CODES, WHITE_SPACE, blocks, seeds, shingle_hashes, span_hashes, word_spans
 from chortle.llm.picked import picked_rows
+from chortle.llm.set_pairs import similar_rows
 from chortle.llm.stored import stored
 from chortle.operators.graph import component_roots
 from chortle.session import shared_dir
@@ -120,35 +121,6 @@ def candidate_pairs(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _sets_of(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, row of each hash) of the sets of all rows."""
-    hashes, rows = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-    for first, last, found, bounds in document_sets(column, width):
-        hashes.append(found)
-        rows.append(np.repeat(np.arange(first, last), np.diff(bounds)))
-    return np.concatenate(hashes), np.concatenate(rows)
-
-
-def _compare(width: int, percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = pc.add(pc.binary_length(batch.column(2)), pc.binary_length(batch.column(3))).to_numpy(zero_copy_only=False)
-            part = np.cumsum(size.astype(np.int64)) // BLOCK_BYTES
-            edges = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]])) if len(part) else []
-            for first, last in zip(edges[:-1], edges[1:]):
-                pairs = batch.slice(first, last - first)
-                (left, row), (right, other) = (_sets_of(pairs.column(c), width) for c in (2, 3))
-                hashes, row = np.concatenate([left, right]), np.concatenate([row, other])
-                order = np.lexsort((hashes, row))
-                hashes, row = hashes[order], row[order]
-                twice = (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1])
-                shared = np.bincount(row[1:][twice], minlength=len(pairs))
-                union = np.bincount(row, minlength=len(pairs)) - shared
-                yield pairs.select(["a", "b"]).filter(pa.array(100 * shared >= percent * union))
-
-    return run
-
-
 def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that their sketches don't rule out, with a document of each: doc_id_a and doc_id_b."""
     # The first document of each node stands for all its copies.
@@ -167,10 +139,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int)
     found = stored(picked_rows(texts, ends.select("end.*").distinct()).select("node", "text").dropDuplicates(["node"]), "pair-texts")
     left, right = (found.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(_compare(width, percent), "a long, b long")
+    return both.mapInArrow(similar_rows(partial(document_sets, width=width), percent), "a long, b long")
 
 
 RARITY_SLOTS = 1 << 18
+# Rare shingles that two sets must share to be paired.  Unlike texts often share one, but hardly ever so many.
+RARE_SHARED = 4
 
 
 def _slot_counts(width: int):
@@ -202,8 +176,8 @@ def _rare_shingles(commonness: np.ndarray, width: int, percent: int):
                 # Hashes are in order within a set, so a stable sort breaks ties by hash.
                 order = np.argsort((owner << 40) + commonness[(hashes >> np.uint64(46)).astype(np.int64)], kind="stable")
                 place = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes)
-                # Similar sets share at least t of either, so one of the first (1 - t) + 1.
-                keep = place < np.repeat((sizes * (100 - percent)) // 100 + 1, sizes)
+                # Similar sets share at least t of either, so one of the first (1 - t) + 1, and another for each one more.
+                keep = place < np.repeat((sizes * (100 - percent)) // 100 + RARE_SHARED, sizes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(first + owner[keep])), pa.array(np.repeat(sizes, sizes)[keep].astype(np.int32)),
                      pa.array(hashes[order][keep].view(np.int64)), pa.array(place[keep].astype(np.int32))],
@@ -220,8 +194,8 @@ def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) ->
     large group may be similar to a few members only and never stand beside
     one, and a short page may stand among longer ones that hold its passage.
     So ``texts`` has every node, whether or not it has a neighbour.  Similar
-    sets share one of their rarest shingles under any fixed order of shingles,
-    so nodes of different components that do are paired.  The order comes from
+    sets share ``RARE_SHARED`` of their rarest shingles under any fixed order of
+    shingles, or all they share, so nodes of different components that do are paired.  The order comes from
     a table of ``RARITY_SLOTS`` counters over the shingles, which bounds what the
     driver holds; its precision affects speed only.
     """
@@ -245,14 +219,16 @@ def close_gaps(texts: DataFrame, roots: DataFrame, width: int, percent: int) ->
     rare = rare.join(spread.where("low < high").select("shingle"), "shingle")
     other = rare.select("shingle", *(F.col(c).alias(f"{c}_y") for c in ("node", "n_shingles", "place", "component")))
     # Before their first shared shingle the two sets have nothing in common, so
-    # what follows it bounds the overlap.
-    most = F.least(F.col("n_shingles") - F.col("place"), F.col("n_shingles_y") - F.col("place_y"))
+    # what follows it bounds the overlap; before a later one they share what counts here.
+    most = F.least(F.col("n_shingles") - F.col("place"), F.col("n_shingles_y") - F.col("place_y")) + (RARE_SHARED - 1)
+    # Small sets may have fewer shingles in common and still be similar.
+    enough = F.least(F.lit(RARE_SHARED), F.ceil(percent * F.greatest("n_shingles", "n_shingles_y") / 100))
     return (
         rare.join(other, "shingle")
         .where((F.col("component") < F.col("component_y"))
                & ((100 + percent) * most >= percent * (F.col("n_shingles") + F.col("n_shingles_y"))))
-        .select(F.least("node", "node_y").alias("a"), F.greatest("node", "node_y").alias("b"))
-        .distinct()
+        .select(F.least("node", "node_y").alias("a"), F.greatest("node", "node_y").alias("b"), enough.cast("int").alias("enough"))
+        .groupBy("a", "b", "enough").agg(F.count(F.lit(1)).alias("n")).where("n >= enough").select("a", "b")
     )
 
 

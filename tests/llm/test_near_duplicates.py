@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from chortle.llm.near_duplicates import _apart, near_duplicate_components
+from chortle.llm.near_duplicates import _apart, close_gaps, near_duplicate_components
 
 
 def components(rows, width, percent):
@@ -74,3 +74,13 @@ def test_pairs_within_a_component_are_not_compared_again(spark):
     roots = spark.createDataFrame([(2, 1), (6, 5)], "id long, component long")
     got = {(r["a"], r["b"], r["low"], r["high"]) for r in _apart(pairs, roots).collect()}
     assert got == {(2, 5, 1, 5), (7, 8, 7, 8)}
+
+
+def test_texts_that_share_one_rare_passage_are_not_paired(spark):
+    rng = random.Random(14)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    near = words(60)
+    rows = [(k, f"{words(30)} one rare pair {words(30)}") for k in range(200)] + [(200, near), (201, near + " end")]
+    roots = spark.createDataFrame([], "id long, component long")
+    got = close_gaps(spark.createDataFrame(rows, "node long, text string"), roots, 2, 80).collect()
+    assert [(r["a"], r["b"]) for r in got] == [(200, 201)]
